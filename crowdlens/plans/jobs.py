@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from crowdlens.functions.labels import to01_with_fallback, unmapped_share
 from crowdlens.functions.metrics import COUNT_KEYS, to_long, with_metrics
 from crowdlens.operators import activity, crowd, evaluation, folds, prepare, raters
+from crowdlens.plans import crowd_reports, reports
 from crowdlens.session import new_output_dir
 from crowdlens.sources import compile as comp
 from crowdlens.sources.tables import (
@@ -327,3 +328,64 @@ def domain_crowd_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
 def explanation_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
     return activity.explanation_effect(_responses(spark, sf_dir))
 
+
+
+# ---------------------------------------------------------------- reports
+
+def _fixed(spark: SparkSession, sf_dir: str):
+    r = _responses(spark, sf_dir)
+    preds, spec = crowd_reports.fixed_run(r)
+    return r, preds, spec
+
+
+def metrics_long(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All metrics of both fixed predictors at every scope, written."""
+    _, preds, spec = _fixed(spark, sf_dir)
+    long = reports.metrics_long(reports.metrics_wide_rows(preds, spec))
+    out = new_output_dir(spark, "metrics_long")
+    comp.write_table(long, out)
+    return spark.read.parquet(out)
+
+
+WIDE_FILLED_COLUMNS = ["overall_accuracy", "ver1_accuracy", "ver2_accuracy", "ver3_accuracy", "ver4_accuracy",
+                       "top10_overall_accuracy"]
+
+
+def metrics_wide_filled(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Wide metric table as text ('' for missing), written as CSV with header."""
+    _, preds, spec = _fixed(spark, sf_dir)
+    wide = reports.metrics_wide(reports.metrics_long(reports.metrics_wide_rows(preds, spec)), spec)
+    filled = reports.metrics_wide_filled(wide)
+    out = new_output_dir(spark, "metrics_wide_filled")
+    filled.coalesce(1).write.mode("overwrite").option("header", True).csv(out)
+    cols = [c for c in WIDE_FILLED_COLUMNS if c in filled.columns]
+    return filled.select("model", "setup", *cols)
+
+
+def ablation_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    _, preds, spec = _fixed(spark, sf_dir)
+    return reports.ablation_table(reports.metrics_wide_rows(preds, spec), spec)
+
+
+def best_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    _, preds, spec = _fixed(spark, sf_dir)
+    rows = reports.metrics_wide_rows(preds, spec)
+    wide = reports.metrics_wide(reports.metrics_long(rows), spec)
+    cols = [c for c in WIDE_FILLED_COLUMNS if c in wide.columns]
+    return reports.best_report(wide, rows, spec, cols)
+
+
+def best_report_long(spark: SparkSession, sf_dir: str) -> DataFrame:
+    _, preds, spec = _fixed(spark, sf_dir)
+    return reports.best_report_long(reports.metrics_wide_rows(preds, spec), spec)
+
+
+def run_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    r, preds, spec = _fixed(spark, sf_dir)
+    n_q = preds.filter(F.col("model") == spec.models[0]).count()
+    return crowd_reports.run_manifest(spark, r, spec, n_q, new_output_dir(spark, "crowd_run"))
+
+
+def write_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    _, preds, _ = _fixed(spark, sf_dir)
+    return crowd_reports.write_predictions(spark, preds, new_output_dir(spark, "predictions"))
