@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crowdlens.functions.labels import to01_with_fallback, unmapped_share
 from crowdlens.functions.metrics import COUNT_KEYS, to_long, with_metrics
-from crowdlens.operators import activity, crowd, evaluation, folds, prepare, raters
+from crowdlens.operators import activity, crowd, evaluation, folds, knn, prepare, raters
 from crowdlens.plans import crowd_reports, reports
 from crowdlens.session import new_output_dir
 from crowdlens.sources import compile as comp
@@ -389,3 +389,24 @@ def run_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def write_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     _, preds, _ = _fixed(spark, sf_dir)
     return crowd_reports.write_predictions(spark, preds, new_output_dir(spark, "predictions"))
+
+
+# ---------------------------------------------------------------- neighbours
+
+def question_folds(q: DataFrame) -> list[int]:
+    """Versions of question rows; a fold needs questions on both sides."""
+    ids = sorted(r[0] for r in q.select("SurveyVersion").distinct().collect())
+    if len(ids) < 2:
+        raise ValueError("leave-one-version-out needs questions from at least two versions")
+    return ids
+
+
+def knn_vote(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Exact 7-NN vote of held-out questions on (n_yes, n_no)."""
+    cf = crowd.crowd_features(_responses(spark, sf_dir))
+    ids = question_folds(cf)
+    q = cf.select("SurveyVersion", "QuestionNum", F.col("n_yes").alias("gx"), F.col("n_no").alias("gy"),
+                  F.col("y").alias("lab"))
+    votes = knn.knn_vote_grid(q, ids)
+    return votes.join(cf.select(*QUESTION_KEY, "y"), QUESTION_KEY, "inner").select(
+        *QUESTION_KEY, "holdout_version", "proba", "label", "y")

@@ -58,6 +58,7 @@ REFERENCE_FILES = {
     "export_reconciliation": "operators/export_reconciliation.sql",
     "explanation_effect": "operators/explanation_effect.sql",
     "domain_crowd_accuracy": "operators/domain_crowd_accuracy.sql",
+    "knn_vote": "operators/knn_vote.sql",
 }
 
 
