@@ -24,25 +24,35 @@ from crowdlens.operators.folds import train_folds_of
 CROWD_SCALED = ["conf_mean", "conf_std", "time_mean", "time_std", "clicks_mean", "clicks_std"]
 
 
+def _train_fold(rows: DataFrame, folds: list[int], version: str | None):
+    """Fold column of the train side: copies each row to the folds it trains,
+    or, for rows already laid out per fold (``version=None``), keeps the rows
+    whose side is 'train'."""
+    if version is None:
+        return rows.filter(F.col("side") == "train"), F.col("fold")
+    return rows, F.explode(train_folds_of(F.col(version), folds))
+
+
 def long_train_values(rows: DataFrame, features: list[str], folds: list[int],
-                      version: str = "SurveyVersion") -> DataFrame:
+                      version: str | None = "SurveyVersion") -> DataFrame:
     """(fold, feature, value) for every train row of every fold."""
+    rows, fold_col = _train_fold(rows, folds, version)
     stacked = rows.select(
-        F.explode(train_folds_of(F.col(version), folds)).alias("fold"),
+        fold_col.alias("fold"),
         F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
                             for c in features])).alias("_fv"))
     return stacked.select(F.col("fold").cast("int").alias("fold"), "_fv.feature", "_fv.value")
 
 
 def fold_medians(rows: DataFrame, features: list[str], folds: list[int],
-                 version: str = "SurveyVersion") -> DataFrame:
+                 version: str | None = "SurveyVersion") -> DataFrame:
     """(fold, feature, median) of train rows; all-null features give no row."""
     vals = long_train_values(rows, features, folds, version)
     return exact_median(vals, ["fold", "feature"], "value", "median", few_groups=True)
 
 
 def fold_scaler(rows: DataFrame, features: list[str], folds: list[int],
-                version: str = "SurveyVersion", medians: DataFrame | None = None) -> DataFrame:
+                version: str | None = "SurveyVersion", medians: DataFrame | None = None) -> DataFrame:
     """(fold, feature, mean, std, scale) after median filling."""
     med = medians if medians is not None else fold_medians(rows, features, folds, version)
     vals = long_train_values(rows, features, folds, version)
@@ -54,16 +64,20 @@ def fold_scaler(rows: DataFrame, features: list[str], folds: list[int],
 
 
 def category_counts(rows: DataFrame, features: list[str], folds: list[int],
-                    version: str = "SurveyVersion") -> DataFrame:
+                    version: str | None = "SurveyVersion") -> DataFrame:
     """(fold, feature, value, n) for non-null values over train rows.
 
     Counted per version first (map-side partial aggregation), then copied to
     the folds each version trains.
     """
-    stacked = rows.select(
-        F.col(version).alias("_ver"),
-        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value"))
-                            for c in features])).alias("_fv"))
+    stack = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value"))
+                                for c in features])).alias("_fv")
+    if version is None:
+        per = (rows.filter(F.col("side") == "train").select("fold", stack)
+               .select("fold", "_fv.feature", "_fv.value").filter(F.col("value").isNotNull()))
+        return per.groupBy(F.col("fold").cast("int").alias("fold"), "feature", "value").agg(
+            F.count(F.lit(1)).alias("n"))
+    stacked = rows.select(F.col(version).alias("_ver"), stack)
     per_ver = (stacked.select("_ver", "_fv.feature", "_fv.value").filter(F.col("value").isNotNull())
                .groupBy("_ver", "feature", "value").agg(F.count(F.lit(1)).alias("n")))
     per_fold = per_ver.select("*", F.explode(train_folds_of(F.col("_ver"), folds)).alias("fold"))
@@ -72,7 +86,7 @@ def category_counts(rows: DataFrame, features: list[str], folds: list[int],
 
 
 def fold_category_modes(rows: DataFrame, features: list[str], folds: list[int],
-                        version: str = "SurveyVersion") -> DataFrame:
+                        version: str | None = "SurveyVersion") -> DataFrame:
     """(fold, feature, mode): most frequent train value, ties to the
     smallest text, null when the feature is all null on train."""
     counts = category_counts(rows, features, folds, version)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from crowdlens.functions.labels import to01_with_fallback, unmapped_share
 from crowdlens.functions.metrics import COUNT_KEYS, to_long, with_metrics
-from crowdlens.operators import activity, crowd, evaluation, folds, knn, prepare, raters
-from crowdlens.plans import crowd_reports, reports
+from crowdlens.operators import activity, crowd, evaluation, folds, knn, learners, prepare, raters
+from crowdlens.plans import crowd_reports, reports, scenarios
 from crowdlens.session import new_output_dir
 from crowdlens.sources import compile as comp
 from crowdlens.sources.tables import (
@@ -410,3 +410,84 @@ def knn_vote(spark: SparkSession, sf_dir: str) -> DataFrame:
     votes = knn.knn_vote_grid(q, ids)
     return votes.join(cf.select(*QUESTION_KEY, "y"), QUESTION_KEY, "inner").select(
         *QUESTION_KEY, "holdout_version", "proba", "label", "y")
+
+
+# ---------------------------------------------------------------- learners
+
+def _crowd_learner(spark: SparkSession, sf_dir: str, model: str) -> DataFrame:
+    cf = crowd.crowd_features(_responses(spark, sf_dir))
+    ids = question_folds(cf)
+    pred = learners.lovo_predict(cf, QUESTION_KEY, ids, crowd.CROWD_FEATURES, [], model)
+    return pred.join(cf.select(*QUESTION_KEY, "y"), QUESTION_KEY, "inner").select(
+        *QUESTION_KEY, "holdout_version", "proba", "label", "y")
+
+
+def lovo_logistic_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """L2 logistic regression per fold on filled, standardised crowd features."""
+    return _crowd_learner(spark, sf_dir, "lr")
+
+
+def lovo_random_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """400-tree random forest per fold on median-filled crowd features."""
+    return _crowd_learner(spark, sf_dir, "rf")
+
+
+def lovo_gradient_boosting(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """500-round gradient-boosted trees per fold on median-filled crowd features."""
+    return _crowd_learner(spark, sf_dir, "gbt")
+
+
+def knn_vote_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """7-NN vote on filled, standardised crowd features (exact while a fold's
+    train matrix is small enough to broadcast, LSH candidates beyond)."""
+    return _crowd_learner(spark, sf_dir, "knn")
+
+
+# ---------------------------------------------------------------- experiments
+
+def _question_scenario(spark: SparkSession, sf_dir: str, name: str):
+    return scenarios.run_question_scenario(spark, _responses(spark, sf_dir), name,
+                                           new_output_dir(spark, f"scenario_{name}"))
+
+
+def scenario_crowd(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Crowd-aggregate experiment: four learners per fold on crowd features."""
+    res = _question_scenario(spark, sf_dir, "crowd")
+    return res.predictions.select("model", "setup", *QUESTION_KEY, "holdout_version", "label", "gold")
+
+
+def scenario_crowd_tus(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Crowd features plus first non-null algorithm scores, four learners per fold."""
+    res = _question_scenario(spark, sf_dir, "crowd_tus")
+    return res.predictions.select("model", "setup", *QUESTION_KEY, "holdout_version", "label", "gold")
+
+
+def scenario_score_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score-only baseline: median scores and raw-mode gold, four learners per fold."""
+    res = _question_scenario(spark, sf_dir, "score_baseline")
+    return res.predictions.select("model", "setup", *QUESTION_KEY, "holdout_version", "label", "gold", "proba")
+
+
+def _response_scenario(spark: SparkSession, sf_dir: str, name: str):
+    return scenarios.run_response_scenario(spark, _responses(spark, sf_dir), read_table(spark, sf_dir, "raters"),
+                                           name, new_output_dir(spark, f"scenario_{name}"))
+
+
+def scenario_peruser(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per-response experiment on leakage-safe features, four learners per fold."""
+    res = _response_scenario(spark, sf_dir, "peruser")
+    return res.predictions.select("model", "setup", "holdout_version", "response_id", "label", "gold", "proba")
+
+
+def scenario_peruser_tus(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per-response experiment with algorithm scores added, rater cohort metrics."""
+    res = _response_scenario(spark, sf_dir, "peruser_tus")
+    return res.predictions.select("model", "setup", "holdout_version", "response_id", "ByWho", "label", "gold",
+                                  "proba")
+
+
+def cohort_response_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Metrics on responses of the ten raters each per-response model predicts best."""
+    res = _response_scenario(spark, sf_dir, "peruser_tus")
+    long = spark.read.parquet(f"{res.outdir}/metrics_long")
+    return long.filter(F.col("scope").startswith("top10"))
