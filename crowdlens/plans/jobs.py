@@ -16,6 +16,10 @@ from crowdlens.operators import activity, crowd, evaluation, folds, knn, learner
 from crowdlens.plans import crowd_reports, reports, scenarios
 from crowdlens.session import new_output_dir
 from crowdlens.sources import compile as comp
+from crowdlens.streaming import activity as stream_activity
+from crowdlens.streaming import compiled as stream_compiled
+from crowdlens.streaming import feed as stream_feed
+from crowdlens.streaming import votes as stream_votes
 from crowdlens.sources.tables import (
     QUESTION_KEY, SCORE_COLUMNS, labelled_responses, latest_profiles, load_responses, read_table)
 
@@ -491,3 +495,33 @@ def cohort_response_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     res = _response_scenario(spark, sf_dir, "peruser_tus")
     long = spark.read.parquet(f"{res.outdir}/metrics_long")
     return long.filter(F.col("scope").startswith("top10"))
+
+
+# ---------------------------------------------------------------- streams
+
+def _feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The judgments table of the folder, read as a stream."""
+    return stream_feed.read_feed(spark, sf_dir, file_glob="judgments.parquet")
+
+
+def stream_compile_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Compiled table after streaming the whole feed (one row per response)."""
+    out = new_output_dir(spark, "stream_compiled")
+    stream_compiled.compile_feed(_feed(spark, sf_dir), f"{out}/table", f"{out}/checkpoint")
+    return stream_compiled.read_compiled(spark, f"{out}/table")
+
+
+def stream_question_votes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per-question vote counts after streaming the whole feed."""
+    out = new_output_dir(spark, "stream_votes")
+    stream_votes.update_question_votes(_feed(spark, sf_dir), f"{out}/changes", f"{out}/checkpoint")
+    return stream_votes.current_question_votes(spark, f"{out}/changes")
+
+
+def stream_daily_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Responses and raters per submission day after streaming the whole feed
+    (closed days from the stream, the last open days closed at the end)."""
+    out = new_output_dir(spark, "stream_daily_activity")
+    stream_activity.emit_closed_days(_feed(spark, sf_dir), out, f"{out}/checkpoint")
+    stream_activity.close_open_days(spark, read_table(spark, sf_dir, "judgments"), out)
+    return stream_activity.read_daily_activity(spark, out)

@@ -59,6 +59,9 @@ REFERENCE_FILES = {
     "explanation_effect": "operators/explanation_effect.sql",
     "domain_crowd_accuracy": "operators/domain_crowd_accuracy.sql",
     "knn_vote": "operators/knn_vote.sql",
+    "stream_compile_responses": "streaming/stream_compiled.sql",
+    "stream_question_votes": "streaming/question_votes.sql",
+    "stream_daily_activity": "streaming/daily_activity.sql",
 }
 
 
