@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from crowdlens.functions.metrics import COUNT_KEYS, confusion_aggs, metric_columns, round_half_up
 from crowdlens.operators import crowd, folds as folds_mod, learners, raters
-from crowdlens.plans import reports
+from crowdlens.plans import ablation, reports
 from crowdlens.sources.compile import write_table
 from crowdlens.sources.tables import QUESTION_KEY, SCORE_COLUMNS, labelled_responses, latest_profiles
 
@@ -46,15 +46,20 @@ def _question_folds(q: DataFrame) -> list[int]:
 
 
 def _predict_all(rows: DataFrame, keys: list[str], fold_ids: list[int], num: list[str], cat: list[str],
-                 models: list[str], params: learners.LearnerParams, version: str | None) -> DataFrame:
-    parts = []
-    for m in models:
-        p = learners.lovo_predict(rows, keys, fold_ids, num, cat, m, params, version)
-        parts.append(p.withColumn("model", F.lit(m)).withColumn("setup", F.lit("all")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+                 models: list[str], params: learners.LearnerParams, version: str | None,
+                 setups: list[ablation.Setup], scale_trees: bool) -> DataFrame:
+    """Every setup x model x fold, from at most two prepared designs."""
+    variants = {learners.scales_features(m) or scale_trees for m in models}
+    designs = {v: learners.lovo_design(rows, keys, fold_ids, num, cat, v, version) for v in variants}
+    fits = [learners.Fit(s.name, m, h, tuple(c for c in num if c in s.features),
+                         tuple(c for c in cat if c in s.features))
+            for s in setups for m in models for h in fold_ids]
+    return learners.predict_fits(designs, keys, fits, params, scale_trees)
+
+
+def _spec(models, setups: list[ablation.Setup], fold_ids: list[int], mode: str) -> reports.RunSpec:
+    return reports.RunSpec(models=list(models), setups=[s.name for s in setups], versions=fold_ids,
+                           features={(s.name, "*"): list(s.features) for s in setups}, ablation=mode)
 
 
 def _write_reports(spark: SparkSession, preds: DataFrame, spec: reports.RunSpec, outdir: str,
@@ -84,26 +89,51 @@ def _manifest(spark: SparkSession, spec: reports.RunSpec, n_rows: int, n_respons
     m.coalesce(1).write.mode("overwrite").json(f"{outdir}/run_manifest")
 
 
+# Feature groups of the crowd-plus-score experiment (group ablations).
+CROWD_TUS_GROUPS = {
+    "COUNTS": ["n_total", "n_yes", "n_no", "prop_yes", "prop_no"],
+    "ENTROPY": ["vote_entropy"],
+    "CONF": ["conf_mean", "conf_std", "mean_conf_yes", "mean_conf_no"],
+    "TIME": ["time_mean", "time_std"],
+    "CLICKS": ["clicks_mean", "clicks_std"],
+    "TUS": list(SCORE_COLUMNS),
+}
+# Experiments whose tree models also read standardised features.
+SCALED_TREES = {"score_baseline", "peruser", "peruser_tus"}
+
+
 def question_rows(responses: DataFrame, scenario: str) -> tuple[DataFrame, list[str], list[str]]:
     """Question table, numeric and categorical features of a question scenario."""
     if scenario == "crowd":
         return crowd.crowd_features(responses), list(crowd.CROWD_FEATURES), []
     if scenario == "crowd_tus":
-        return crowd.crowd_tus_table(responses), [*crowd.CROWD_FEATURES, *SCORE_COLUMNS], []
+        return crowd.crowd_tus_table(responses), sorted([*crowd.CROWD_FEATURES, *SCORE_COLUMNS]), []
     if scenario == "score_baseline":
         return crowd.score_question_table(responses), list(SCORE_COLUMNS), []
     raise ValueError(f"unknown question scenario {scenario}")
 
 
+def question_setups(scenario: str, features: list[str], mode: str) -> list[ablation.Setup]:
+    if scenario == "crowd":
+        return ablation.question_setups(features, crowd.CROWD_GROUPS, mode)
+    if scenario == "crowd_tus":
+        return ablation.question_setups(features, CROWD_TUS_GROUPS, mode)
+    return ablation.score_setups(features, mode)
+
+
 def run_question_scenario(spark: SparkSession, responses: DataFrame, scenario: str, outdir: str,
                           models: list[str] = tuple(learners.MODELS),
-                          params: learners.LearnerParams = learners.LearnerParams()) -> ScenarioResult:
-    """Fit every model per fold, write predictions and reports, return the
-    predictions (model, setup, keys, holdout_version, label, y, proba)."""
+                          params: learners.LearnerParams = learners.LearnerParams(),
+                          ablation_mode: str = "none") -> ScenarioResult:
+    """Fit every model on every setup per fold, write predictions and
+    reports, return the predictions (model, setup, keys, holdout_version,
+    label, gold, proba)."""
     q, num, cat = question_rows(responses, scenario)
     q = q.checkpoint()
     fold_ids = _question_folds(q)
-    preds = _predict_all(q, QUESTION_KEY, fold_ids, num, cat, list(models), params, "SurveyVersion")
+    setups = question_setups(scenario, [*num, *cat], ablation_mode)
+    preds = _predict_all(q, QUESTION_KEY, fold_ids, num, cat, list(models), params, "SurveyVersion",
+                         setups, scenario in SCALED_TREES)
     preds = preds.join(q.select(*QUESTION_KEY, "y"), QUESTION_KEY, "inner")
     sid, method = QUESTION_TAGS[scenario]
     tagged = reports.with_run_tags(preds, sid, method).select(
@@ -118,8 +148,7 @@ def run_question_scenario(spark: SparkSession, responses: DataFrame, scenario: s
     touched = raters.cohort_questions(responses, cohort).withColumn("in_cohort", F.lit(True))
     flagged = base.join(touched, QUESTION_KEY, "left").withColumn(
         "in_cohort", F.coalesce(F.col("in_cohort"), F.lit(False)))
-    spec = reports.RunSpec(models=list(models), setups=["all"], versions=fold_ids,
-                           features={("all", "*"): [*num, *cat]})
+    spec = _spec(models, setups, fold_ids, ablation_mode)
     # question scenarios score labels only; the score-only baseline also ranks by proba
     _write_reports(spark, flagged, spec, outdir, with_auc=(scenario == "score_baseline"),
                    cohort_table=cohort.select("rank", F.col("ByWho").alias("user"), "accuracy", "n_rows"))
@@ -128,29 +157,37 @@ def run_question_scenario(spark: SparkSession, responses: DataFrame, scenario: s
 
 
 def response_rows(responses: DataFrame, raters_df: DataFrame, scenario: str, fold_ids: list[int]):
-    """Per-fold response features of a response scenario."""
+    """Per-fold response features of a response scenario, and its groups."""
     prof = latest_profiles(raters_df)
     ff = folds_mod.fold_features(responses, prof, fold_ids)
     num = list(folds_mod.PERUSER_NUMERIC)
     cat = list(folds_mod.PERUSER_CATEGORICAL)
+    groups = dict(folds_mod.PERUSER_GROUPS)
     if scenario == "peruser_tus":
         scores = responses.select("response_id", "FirstClick", *SCORE_COLUMNS)
         ff = ff.join(scores, "response_id", "left")
         num = [*num, "FirstClick", *SCORE_COLUMNS]
-    return ff, num, cat
+        groups = {"TUS": list(SCORE_COLUMNS), "CLICK": ["FirstClick", *groups["CLICK"]],
+                  **{g: cols for g, cols in groups.items() if g != "CLICK"}}
+    return ff, num, cat, groups
 
 
 def run_response_scenario(spark: SparkSession, responses: DataFrame, raters_df: DataFrame, scenario: str,
                           outdir: str, models: list[str] = tuple(learners.MODELS),
-                          params: learners.LearnerParams = learners.LearnerParams()) -> ScenarioResult:
+                          params: learners.LearnerParams = learners.LearnerParams(),
+                          ablation_mode: str = "none") -> ScenarioResult:
     """Per-response experiment: predictions and reports (fold-macro metrics
     for peruser; pooled, per-version and rater-cohort metrics for peruser_tus)."""
     lab = labelled_responses(responses)
     fold_ids = folds_mod.fold_ids(folds_mod.plan_folds(lab))
-    ff, num, cat = response_rows(responses, raters_df, scenario, fold_ids)
+    ff, num, cat, groups = response_rows(responses, raters_df, scenario, fold_ids)
     ff = ff.checkpoint()
     keys = ["response_id"]
-    preds = _predict_all(ff, keys, fold_ids, num, cat, list(models), params, None)
+    features = [*num, *cat] if scenario == "peruser" else sorted([*num, *cat])
+    setups = ablation.response_setups(features, groups, ablation_mode,
+                                      list(SCORE_COLUMNS) if scenario == "peruser_tus" else [])
+    preds = _predict_all(ff, keys, fold_ids, num, cat, list(models), params, None, setups,
+                         scenario in SCALED_TREES)
     test_rows = ff.filter(F.col("side") == "test").select(
         "response_id", F.col("fold").alias("holdout_version"), "ByWho", "SurveyVersion", "y")
     preds = preds.join(test_rows, ["response_id", "holdout_version"], "inner")
@@ -164,8 +201,7 @@ def run_response_scenario(spark: SparkSession, responses: DataFrame, raters_df:
                           F.col("holdout_version").alias("SurveyVersion"),
                           (F.col("label") == "Yes").cast("int").alias("label"),
                           (F.col("gold") == "Yes").cast("int").alias("y"), "proba")
-    spec = reports.RunSpec(models=list(models), setups=["all"], versions=fold_ids,
-                           features={("all", "*"): [*num, *cat]})
+    spec = _spec(models, setups, fold_ids, ablation_mode)
     if scenario == "peruser":
         flagged = base.withColumn("in_cohort", F.lit(False))
         _write_reports(spark, flagged, spec, outdir, with_auc=True, cohort_table=None)
