@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from crowdlens.functions.labels import strip_space
 from crowdlens.functions.numeric import minmax_scale, range_scale, safe_ratio
+from crowdlens.session import shared_root
 from crowdlens.sources.tables import QUESTION_KEY, keyed, labelled_responses
 
 # The per-response feature universe, by group.
@@ -166,7 +167,11 @@ def fold_features(responses: DataFrame, profiles: DataFrame, folds: list[int] |
     features of ``PERUSER_FEATURES`` and ``y`` (mapped gold). Rater stats come
     from the fold's train rows; question stats only reach train rows.
     """
-    labelled = response_base_features(labelled_responses(responses))
+    # rater, question, min-max and row branches all read the labelled rows:
+    # write them once to the shared checkpoint folder instead of scanning and
+    # de-duplicating the response log once per branch
+    shared_root(responses.sparkSession)
+    labelled = response_base_features(labelled_responses(responses)).checkpoint()
     if folds is None:
         folds = fold_ids(plan_folds(labelled))
     prof = profiles.select("ByWho", "Age", "Education", "EngProf", "Major", "ResolutionLen")

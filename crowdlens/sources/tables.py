@@ -96,3 +96,89 @@ def latest_profiles(raters: DataFrame) -> DataFrame:
 def response_order() -> list:
     """Response order used for 'first in order' aggregates."""
     return [F.col("submitted_at"), F.col("response_id")]
+
+
+# ---------------------------------------------------------------- delimited text
+
+# Delimiters tried when a response file's separator is not given.
+CANDIDATE_SEPARATORS = [",", ";", "\t", "|"]
+
+# Column types of a delimited response file; other columns are read as text.
+# Measures are read as double so "85" and "85.0" both parse.
+CSV_COLUMN_TYPES = {
+    "response_id": "bigint", "QuestionNum": "bigint", "SurveyVersion": "int", "ByWho": "bigint",
+    "ConfidenceLevel": "double", "DecisionTime": "double", "OverallSurveyDT": "double",
+    "ClickCount": "double", "FirstClick": "double", "LastClick": "double",
+    "Santos": "double", "Starnie": "double", "D3L": "double",
+    "submitted_at": "timestamp", "arrived_at": "timestamp",
+}
+
+
+def detect_separator(header_line: str) -> str:
+    """The candidate delimiter that splits the header into the most fields."""
+    best = max(CANDIDATE_SEPARATORS, key=lambda s: (header_line.count(s), -CANDIDATE_SEPARATORS.index(s)))
+    if header_line.count(best) == 0:
+        return ","
+    return best
+
+
+def read_responses_csv(spark: SparkSession, path: str, sep: str | None = None) -> DataFrame:
+    """A delimited response file (or folder of them) with a header line.
+
+    Without ``sep`` the delimiter is detected from the header line, which is
+    the only row read on the driver. Known columns get their types from an
+    explicit schema (no inference pass over the data); unparsable values
+    become null.
+    """
+    first = spark.read.text(path).limit(1).collect()
+    if not first:
+        raise ValueError(f"{path} holds no header line")
+    header = first[0][0].lstrip("\ufeff")  # a leading byte-order mark
+    sep = sep or detect_separator(header)
+    names = [c.strip().strip('"') for c in header.split(sep)]
+    schema = ", ".join(f"`{n}` {CSV_COLUMN_TYPES.get(n, 'string')}" for n in names)
+    df = (spark.read.schema(schema).option("header", True).option("sep", sep)
+          .option("mode", "PERMISSIVE").option("multiLine", True).csv(path))
+    return nan_to_null(df)
+
+
+# ---------------------------------------------------------------- column roles
+
+# Every spelling of the algorithm score columns that experiments without
+# scores remove.
+ALL_SCORE_SPELLINGS = ["Santos", "Starnie", "D3L", "santos", "starmie", "d3l"]
+
+# Canonical column of each role the operators read.
+ROLE_COLUMNS = {
+    "qid": "QuestionNum", "version": "SurveyVersion", "gold": "ActualAnswer", "user": "ByWho",
+    "vote": "SurveyAnswer", "conf": "ConfidenceLevel", "time": "DecisionTime", "clicks": "ClickCount",
+}
+
+
+def drop_score_columns(df: DataFrame) -> DataFrame:
+    """The frame without algorithm score columns (absent ones are ignored)."""
+    return df.drop(*[c for c in ALL_SCORE_SPELLINGS if c in df.columns])
+
+
+def keep_present(df: DataFrame, cols: list[str]) -> list[str]:
+    """The optional columns of ``cols`` that ``df`` has, in the given order."""
+    present = set(df.columns)
+    return [c for c in cols if c in present]
+
+
+def with_roles(df: DataFrame, **roles: str) -> DataFrame:
+    """Rename the caller's columns to the canonical role columns.
+
+    ``with_roles(df, qid="item", user="worker")`` lets data with other
+    column names run through every operator. Unknown roles fail; a role
+    column missing from ``df`` fails with the columns found.
+    """
+    unknown = sorted(set(roles) - set(ROLE_COLUMNS))
+    if unknown:
+        raise ValueError(f"unknown roles {unknown}; roles are {sorted(ROLE_COLUMNS)}")
+    require_columns(df, list(roles.values()))
+    mapping = {src: ROLE_COLUMNS[role] for role, src in roles.items() if src != ROLE_COLUMNS[role]}
+    clash = [c for c in mapping.values() if c in df.columns and c not in mapping]
+    if clash:
+        raise ValueError(f"columns {clash} already exist; drop them before mapping roles")
+    return df.withColumnsRenamed(mapping)
