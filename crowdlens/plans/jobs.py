@@ -472,6 +472,19 @@ def scenario_score_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
     return res.predictions.select("model", "setup", *QUESTION_KEY, "holdout_version", "label", "gold", "proba")
 
 
+def crowd_group_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Crowd experiment under the group plan: all groups together, each of
+    the vote, confidence, time and click groups left out, and each alone,
+    with logistic regression, the 7-NN vote and the forest (boosting can be
+    added through ``scenarios.run_question_scenario``). Returns the
+    ablation table: one row per setup and model with its features and
+    overall metrics."""
+    res = scenarios.run_question_scenario(spark, _responses(spark, sf_dir), "crowd",
+                                          new_output_dir(spark, "crowd_group_ablation"),
+                                          models=["lr", "knn", "rf"], ablation_mode="groups")
+    return spark.read.parquet(f"{res.outdir}/ablation_table")
+
+
 def _response_scenario(spark: SparkSession, sf_dir: str, name: str):
     return scenarios.run_response_scenario(spark, _responses(spark, sf_dir), read_table(spark, sf_dir, "raters"),
                                            name, new_output_dir(spark, f"scenario_{name}"))
@@ -501,7 +514,7 @@ def cohort_response_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The judgments table of the folder, read as a stream."""
-    return stream_feed.read_feed(spark, sf_dir, file_glob="judgments.parquet")
+    return stream_feed.read_table_feed(spark, sf_dir, "judgments")
 
 
 def stream_compile_responses(spark: SparkSession, sf_dir: str) -> DataFrame:

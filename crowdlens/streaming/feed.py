@@ -40,6 +40,24 @@ def read_feed(spark: SparkSession, folder: str, file_glob: str | None = None,
     return stream.schema(schema).parquet(folder)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def read_table_feed(spark: SparkSession, base: str, name: str,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of table ``<base>/<name>.parquet``: its part files when the
+    table is a folder, else the single file picked out of ``base``."""
+    path = f"{base.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, path):
+        return read_feed(spark, path, max_files_per_trigger=max_files_per_trigger)
+    return read_feed(spark, base, file_glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger)
+
+
 def distinct_deliveries(stream: DataFrame, disorder: str = DEFAULT_DISORDER) -> DataFrame:
     """One row per ``response_id`` across micro-batches and restarts."""
     return stream.withWatermark("arrived_at", disorder).dropDuplicatesWithinWatermark(["response_id"])
