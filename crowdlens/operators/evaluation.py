@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
 from crowdlens.functions.metrics import (
     COUNT_KEYS, RATE_KEYS, confusion_aggs, round_half_up, to_long, with_metrics)
+from crowdlens.session import shared_root
 
 
 def overall_and_version(version: Column) -> Column:
@@ -89,6 +91,10 @@ def exact_auc(scored: DataFrame, group_cols: list[str], score: str = "score", tr
     pts = rows.groupBy("_gk", *g, F.col(score).alias("s")).agg(
         F.count(F.when(F.col(truth) == 1, 1)).alias("pos"),
         F.count(F.when(F.col(truth) == 0, 1)).alias("neg"))
+    # the distinct-score table feeds the bounds, the bucket totals and the
+    # final sum: write it once so the scored rows are read only once
+    shared_root(scored.sparkSession)
+    pts = pts.checkpoint()
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = pts.groupBy("_gk").agg(F.percentile_approx("s", probs, 10000).alias("bounds"))
     pts = pts.join(bounds, "_gk", "inner")

@@ -271,8 +271,7 @@ def fold_macro_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def score_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
-    r = _responses(spark, sf_dir)
-    scored = crowd.question_scores(r).join(crowd.question_truth(r), QUESTION_KEY, "inner")
+    scored = crowd.scored_truth(_responses(spark, sf_dir))
     long = scored.select(*QUESTION_KEY, "y", F.explode(F.array(*[
         F.struct(F.lit(c).alias("score"), F.col(c).alias("value")) for c in SCORE_COLUMNS])).alias("sv"))
     long = long.select(*QUESTION_KEY, "y", "sv.score", "sv.value").filter(F.col("value").isNotNull())
