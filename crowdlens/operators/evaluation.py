@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
 from crowdlens.functions.metrics import (
     COUNT_KEYS, RATE_KEYS, confusion_aggs, round_half_up, to_long, with_metrics)
 from crowdlens.session import shared_root
