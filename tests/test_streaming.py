@@ -133,3 +133,18 @@ def test_batch_daily_activity_matches_stream_rule(spark):
     late = [r for r in _rows() if _too_late(r)]
     assert 0 < len(late) < len(_rows())
     assert sum(got.values()) == len(_rows()) - len(late)
+
+
+def test_table_feed_reads_a_single_file_or_a_folder_table(spark, scratch):
+    rows = _rows()
+    folder_table = os.path.join(scratch, "tables", "judgments.parquet")
+    spark.createDataFrame(rows, SCHEMA).repartition(3).write.parquet(folder_table)
+    single = os.path.join(scratch, "single")
+    os.makedirs(single)
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(os.path.join(scratch, "one"))
+    part = [f for f in os.listdir(os.path.join(scratch, "one")) if f.endswith(".parquet")][0]
+    os.link(os.path.join(scratch, "one", part), os.path.join(single, "judgments.parquet"))
+    for base in (os.path.dirname(folder_table), single):
+        table, ck = os.path.join(base, "out"), os.path.join(base, "ck")
+        compiled.compile_feed(feed.read_table_feed(spark, base, "judgments"), table, ck)
+        assert compiled.read_compiled(spark, table).count() == len(rows)
