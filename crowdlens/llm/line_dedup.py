@@ -18,18 +18,20 @@ from pyspark.sql import functions as F
 
 MIN_CHARS = 10
 SPREAD = 64
+RANGE_BITS = 12
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+OTHER_CAPITALS = r"[\p{IsUppercase}\p{Lt}&&[^A-Z]]"
 
 
 def ascii_lower(text: Column) -> Column:
     """A-Z in lower case, all other letters as they are.
 
-    ``lower`` is much faster than ``translate`` and does the same where every
-    character is ASCII.
+    ``translate`` does this for any text but is slow; ``lower`` does the same
+    unless the text holds a capital letter beyond A-Z.
     """
-    plain = F.octet_length(text) == F.char_length(text)
-    return F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
+    same = (F.octet_length(text) == F.char_length(text)) | ~text.rlike(OTHER_CAPITALS)
+    return F.when(same, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
 def lines_of(text: Column) -> Column:
@@ -46,19 +48,20 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     Lines shorter than ``min_chars`` characters and lines of rows without a
     ``doc_id`` are neither dropped nor counted.
     """
-    key = ascii_lower(F.btrim("line", F.lit(ASCII_SPACE)))
+    line = F.btrim("line", F.lit(ASCII_SPACE))
     lines = (
         docs.where(F.col("doc_id").isNotNull())
         .select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("pos", "line"))
-        .where(F.octet_length("line") >= min_chars)
-        .select("doc_id", "pos", key.alias("key"))
-        .where(F.char_length("key") >= min_chars)
+        .where(F.char_length(line) >= min_chars)
+        .select("doc_id", "pos", ascii_lower(line).alias("key"))
         # 96 bits: at 10^12 lines a chance collision of both hashes stays unlikely
         .select("doc_id", "pos", F.xxhash64("key").alias("h"), F.hash("key").alias("h2"),
                 F.pmod(F.hash("doc_id"), F.lit(SPREAD)).cast("short").alias("part"))
     )
-    in_range = Window.partitionBy("h", "part", "h2").orderBy("doc_id", "pos")
-    streamed = lines.repartitionByRange("h", "part").withColumn("first_doc", F.first("doc_id").over(in_range))
+    # hashes are uniform, so equal ranges of them hold equal shares and need no sampling pass
+    ranged = lines.withColumn("range", F.shiftright("h", 64 - RANGE_BITS)).repartition("range", "part")
+    in_range = Window.partitionBy("range", "part", "h", "h2").orderBy("doc_id", "pos")
+    streamed = ranged.withColumn("first_doc", F.first("doc_id").over(in_range))
     later = streamed.where("doc_id > first_doc").select("doc_id", "pos")
     # the first document of every sub-range is still open: the smallest of them keeps the line
     across = Window.partitionBy("h", "h2").orderBy("doc_id", "pos")
