@@ -24,6 +24,7 @@ TRAINING_ROWS = 20_000  # about as many labelled texts are read for training, ch
 VOCABULARY = 2_000
 MIN_TEXTS = 5
 FOLDS = 3
+FIT_TASKS = 2
 CUT = 0.5
 
 
@@ -63,8 +64,10 @@ def _telling_words(rows: DataFrame, categories: tuple[str, ...]) -> list[str]:
 def _fit(rows: DataFrame, category: str, earlier: list[str]) -> LogisticRegressionModel:
     inputs = VectorAssembler(inputCols=["bag", *[f"p_{c}" for c in earlier]], outputCol="features")
     # the L1 penalty leaves only words that carry weight across many texts
-    return LogisticRegression(labelCol=category, regParam=0.002, elasticNetParam=1.0, maxIter=60,
-                              family="binomial").fit(inputs.transform(rows).select(category, "features"))
+    learner = LogisticRegression(labelCol=category, regParam=0.002, elasticNetParam=1.0, maxIter=30, tol=1e-4,
+                                 family="binomial")
+    # TRAINING_ROWS bounds the rows, so few tasks make the many short passes fastest
+    return learner.fit(inputs.transform(rows).select(category, "features").coalesce(FIT_TASKS))
 
 
 def _predict(rows: DataFrame, model: LogisticRegressionModel, category: str, earlier: list[str]) -> DataFrame:
