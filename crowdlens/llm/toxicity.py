@@ -24,7 +24,7 @@ TRAINING_ROWS = 20_000  # about as many labelled texts are read for training, ch
 VOCABULARY = 2_000
 MIN_TEXTS = 5
 FOLDS = 3
-FIT_TASKS = 2
+FIT_TASKS = 1
 CUT = 0.5
 
 
@@ -66,7 +66,6 @@ def _fit(rows: DataFrame, category: str, earlier: list[str]) -> LogisticRegressi
     # the L1 penalty leaves only words that carry weight across many texts
     learner = LogisticRegression(labelCol=category, regParam=0.002, elasticNetParam=1.0, maxIter=30, tol=1e-4,
                                  family="binomial")
-    # TRAINING_ROWS bounds the rows, so few tasks make the many short passes fastest
     return learner.fit(inputs.transform(rows).select(category, "features").coalesce(FIT_TASKS))
 
 
@@ -94,8 +93,9 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] =
     chain = ToxicityChain(words=_telling_words(rows, categories))
     if not chain.words:
         return chain
-    rows = checkpointed(_counted(rows, chain.words)
-                        .withColumn("fold", F.pmod(F.col("same"), F.lit(FOLDS))))
+    # TRAINING_ROWS bounds the rows, so few tasks make the many short passes below fastest
+    rows = checkpointed(_counted(rows, chain.words).withColumn("fold", F.pmod(F.col("same"), F.lit(FOLDS)))
+                        .coalesce(FIT_TASKS))
     earlier: list[str] = []
     for category in categories:
         chain.models[category] = _fit(rows, category, earlier)
