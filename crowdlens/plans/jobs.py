@@ -7,6 +7,8 @@ tables put them in a fresh folder under the session's shared root.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -341,6 +343,12 @@ def _fixed(spark: SparkSession, sf_dir: str):
     return r, preds, spec
 
 
+def _fixed_every_version(spark: SparkSession, sf_dir: str):
+    """Predictions and a run that reports all survey versions, present or not."""
+    _, preds, spec = _fixed(spark, sf_dir)
+    return preds, replace(spec, versions=sorted({*SURVEY_VERSIONS, *spec.versions}))
+
+
 def metrics_long(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All metrics of both fixed predictors at every scope, written."""
     _, preds, spec = _fixed(spark, sf_dir)
@@ -350,19 +358,19 @@ def metrics_long(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+SURVEY_VERSIONS = (1, 2, 3, 4)
 WIDE_FILLED_COLUMNS = ["overall_accuracy", "ver1_accuracy", "ver2_accuracy", "ver3_accuracy", "ver4_accuracy",
                        "top10_overall_accuracy"]
 
 
 def metrics_wide_filled(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Wide metric table as text ('' for missing), written as CSV with header."""
-    _, preds, spec = _fixed(spark, sf_dir)
+    preds, spec = _fixed_every_version(spark, sf_dir)
     wide = reports.metrics_wide(reports.metrics_long(reports.metrics_wide_rows(preds, spec)), spec)
     filled = reports.metrics_wide_filled(wide)
     out = new_output_dir(spark, "metrics_wide_filled")
     filled.coalesce(1).write.mode("overwrite").option("header", True).csv(out)
-    cols = [c for c in WIDE_FILLED_COLUMNS if c in filled.columns]
-    return filled.select("model", "setup", *cols)
+    return filled.select("model", "setup", *WIDE_FILLED_COLUMNS)
 
 
 def ablation_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -371,15 +379,14 @@ def ablation_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def best_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    _, preds, spec = _fixed(spark, sf_dir)
+    preds, spec = _fixed_every_version(spark, sf_dir)
     rows = reports.metrics_wide_rows(preds, spec)
     wide = reports.metrics_wide(reports.metrics_long(rows), spec)
-    cols = [c for c in WIDE_FILLED_COLUMNS if c in wide.columns]
-    return reports.best_report(wide, rows, spec, cols)
+    return reports.best_report(wide, rows, spec, WIDE_FILLED_COLUMNS)
 
 
 def best_report_long(spark: SparkSession, sf_dir: str) -> DataFrame:
-    _, preds, spec = _fixed(spark, sf_dir)
+    preds, spec = _fixed_every_version(spark, sf_dir)
     return reports.best_report_long(reports.metrics_wide_rows(preds, spec), spec)
 
 
@@ -511,9 +518,12 @@ def cohort_response_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
+FILES_PER_BATCH = 256
+
+
 def _feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The judgments table of the folder, read as a stream."""
-    return stream_feed.read_table_feed(spark, sf_dir, "judgments")
+    return stream_feed.read_table_feed(spark, sf_dir, "judgments", max_files_per_trigger=FILES_PER_BATCH)
 
 
 def stream_compile_responses(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,34 +1,25 @@
 """Stream the response feed into the compiled response table.
 
-The compiled table is a Parquet file sink: each micro-batch appends its new
-responses and the sink's commit log makes the append exactly-once, so a job
-stopped at any point and restarted from its checkpoint neither loses nor
-doubles a row. Readers of the table (``spark.read.parquet``) see only
-committed batches. Files of one micro-batch cover a narrow arrival range,
-so ``arrived_at`` filters prune by Parquet statistics.
+Each micro-batch appends the responses that the table does not hold yet, in a
+folder of its own that a replay replaces. A job stopped at any point and
+restarted from its checkpoint neither loses nor doubles a row.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crowdlens.streaming.feed import DEFAULT_DISORDER, distinct_deliveries, run_until_drained
+from crowdlens.streaming.feed import append_new, run_until_drained
 
 STREAM_COMPILED_COLUMNS = ["response_id", "QuestionNum", "SurveyVersion", "ByWho", "SurveyAnswer",
                            "ActualAnswer", "submitted_at", "arrived_at"]
 
 
-def compiled_stream(feed: DataFrame, disorder: str = DEFAULT_DISORDER) -> DataFrame:
-    """The feed with repeated deliveries removed, in compiled-table columns."""
-    return distinct_deliveries(feed, disorder).select(*STREAM_COMPILED_COLUMNS)
-
-
-def compile_feed(feed: DataFrame, table_dir: str, checkpoint_dir: str,
-                 disorder: str = DEFAULT_DISORDER) -> None:
+def compile_feed(feed: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
     """Append everything new in the feed to the compiled table, then stop."""
-    writer = (compiled_stream(feed, disorder).writeStream.format("parquet")
-              .option("path", table_dir).option("checkpointLocation", checkpoint_dir)
-              .outputMode("append").queryName("compile_responses"))
+    writer = (feed.select(*STREAM_COMPILED_COLUMNS).writeStream
+              .foreachBatch(lambda batch, batch_id: append_new(batch, batch_id, table_dir) and None)
+              .option("checkpointLocation", checkpoint_dir).queryName("compile_responses"))
     run_until_drained(writer)
 
 

@@ -1,24 +1,20 @@
 """The response feed as a stream, and exactly-once de-duplication.
 
-The feed is a folder of Parquet files that grows by appends, each file a
-slice of the judgments log in arrival order. Repeated deliveries of one
-response are identical copies (same ``response_id`` and ``arrived_at``), so
-de-duplicating with a watermark on ``arrived_at`` is exact: a copy either
-meets its first delivery in the state store or is older than the watermark
-and dropped as the duplicate it is. The state therefore holds only the ids
-of the last ``disorder`` of arrival time, not every id ever seen, and stays
-flat however long the feed runs.
-
-``disorder`` is how far out of arrival order the feed may be delivered; a
-feed in arrival order (the compiled log) needs no more than the default.
+The feed is a folder of Parquet files that grows by appends. A response can be
+delivered again as an identical copy, and files can arrive in any order, days
+apart. Each micro-batch is therefore compared with what earlier batches have
+written, not with a limited memory of recent ids: no response is dropped for
+arriving late and none is written twice. Copies share ``arrived_at``, so only
+the arrival days that a batch touches are read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-DEFAULT_DISORDER = "1 hour"
+NO_DAY = "1970-01-01"  # partition of rows without an arrival time
 
 
 def read_feed(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -58,9 +54,25 @@ def read_table_feed(spark: SparkSession, base: str, name: str,
     return read_feed(spark, base, file_glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger)
 
 
-def distinct_deliveries(stream: DataFrame, disorder: str = DEFAULT_DISORDER) -> DataFrame:
-    """One row per ``response_id`` across micro-batches and restarts."""
-    return stream.withWatermark("arrived_at", disorder).dropDuplicatesWithinWatermark(["response_id"])
+def append_new(batch: DataFrame, batch_id: int, table_dir: str) -> DataFrame:
+    """Write the responses that no earlier batch holds; returns what was written.
+
+    A batch has a folder of its own, partitioned by arrival day. Running a batch
+    again replaces its folder and looks only at batches with lower numbers, so a
+    restart gives the same table.
+    """
+    spark = batch.sparkSession
+    day = F.coalesce(F.to_date("arrived_at"), F.lit(NO_DAY).cast("date"))
+    fresh = batch.dropDuplicates(["response_id"]).withColumn("arrival_day", day)
+    if batch_id and is_folder(spark, table_dir):
+        days = [r[0] for r in fresh.select("arrival_day").distinct().collect()]
+        schema = fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).schema
+        seen = spark.read.schema(schema).parquet(table_dir).where(
+            (F.col("batch_id") < batch_id) & F.col("arrival_day").isin(days)).select("response_id")
+        fresh = fresh.join(seen, "response_id", "left_anti")
+    path = f"{table_dir}/batch_id={batch_id}"
+    fresh.write.mode("overwrite").partitionBy("arrival_day").parquet(path)
+    return spark.read.schema(fresh.schema).parquet(path)
 
 
 def run_until_drained(writer: DataStreamWriter) -> StreamingQuery:

@@ -1,12 +1,8 @@
 """Running vote counts per question, maintained from the response stream.
 
-The per-question counts live in Spark's state store (one row per question,
-hash-partitioned on the question key, checkpointed with the query). Each
-micro-batch emits the questions whose counts changed (update mode) and the
-sink appends them to a change log, one folder per batch id. Writing a
-batch's folder again on replay replaces it, so the log is exactly-once.
-The current table is the newest change of each question: one aggregation
-over the log, shuffled on the question key.
+Each micro-batch writes the responses it adds to a log of its own and, beside
+it, their vote counts per question. A batch's folders are replaced on replay, so
+both logs are exactly-once. The current counts are the sums over all batches.
 """
 
 from __future__ import annotations
@@ -16,16 +12,14 @@ from pyspark.sql import functions as F
 
 from crowdlens.functions.labels import to01
 from crowdlens.sources.tables import QUESTION_KEY
-from crowdlens.streaming.feed import DEFAULT_DISORDER, distinct_deliveries, run_until_drained
+from crowdlens.streaming.feed import append_new, run_until_drained
 
+VOTE_COLUMNS = ["response_id", "QuestionNum", "SurveyVersion", "SurveyAnswer", "arrived_at"]
 VOTE_COUNTS = ["n_total", "n_yes", "n_no", "n_null"]
 
 
 def question_vote_counts(responses: DataFrame) -> DataFrame:
-    """Counts of mapped votes per question over distinct responses.
-
-    Works on a batch frame or a de-duplicated stream alike.
-    """
+    """Counts of mapped votes per question over distinct responses."""
     vote = to01("SurveyAnswer")
     keyed = responses.filter(F.col("SurveyVersion").isNotNull() & F.col("QuestionNum").isNotNull())
     return keyed.groupBy(*QUESTION_KEY).agg(
@@ -35,24 +29,21 @@ def question_vote_counts(responses: DataFrame) -> DataFrame:
         F.count(F.when(vote.isNull(), F.lit(1))).alias("n_null"))
 
 
-def _append_changes(log_dir: str):
-    def write(changes: DataFrame, batch_id: int) -> None:
-        changes.write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
+def _count_batch(log_dir: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        added = append_new(batch, batch_id, f"{log_dir}/responses")
+        question_vote_counts(added).write.mode("overwrite").parquet(f"{log_dir}/counts/batch_id={batch_id}")
     return write
 
 
-def update_question_votes(feed: DataFrame, log_dir: str, checkpoint_dir: str,
-                          disorder: str = DEFAULT_DISORDER) -> None:
+def update_question_votes(feed: DataFrame, log_dir: str, checkpoint_dir: str) -> None:
     """Fold everything new in the feed into the per-question counts, then stop."""
-    counts = question_vote_counts(distinct_deliveries(feed, disorder))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(_append_changes(log_dir))
+    writer = (feed.select(*VOTE_COLUMNS).writeStream.foreachBatch(_count_batch(log_dir))
               .option("checkpointLocation", checkpoint_dir).queryName("question_votes"))
     run_until_drained(writer)
 
 
 def current_question_votes(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Latest counts of every question in the change log."""
-    log = spark.read.parquet(log_dir)
-    latest = log.groupBy(*QUESTION_KEY).agg(
-        F.max_by(F.struct(*VOTE_COUNTS), F.col("batch_id")).alias("c"))
-    return latest.select(*QUESTION_KEY, *[F.col(f"c.{c}").alias(c) for c in VOTE_COUNTS])
+    """Counts of every question over all batches."""
+    return spark.read.parquet(f"{log_dir}/counts").groupBy(*QUESTION_KEY).agg(
+        *[F.sum(c).alias(c) for c in VOTE_COUNTS])

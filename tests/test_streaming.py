@@ -148,3 +148,19 @@ def test_table_feed_reads_a_single_file_or_a_folder_table(spark, scratch):
         table, ck = os.path.join(base, "out"), os.path.join(base, "ck")
         compiled.compile_feed(feed.read_table_feed(spark, base, "judgments"), table, ck)
         assert compiled.read_compiled(spark, table).count() == len(rows)
+
+
+def test_rows_days_out_of_order_are_neither_lost_nor_doubled(spark, scratch):
+    """Made-up responses: the newest file comes first, older ones with copies
+    follow after a restart."""
+    rows = sorted(_rows(), key=lambda r: r[7])
+    old, new = rows[:30], rows[30:]
+    folder, table, log = (f"{scratch}/{x}" for x in ("late_feed", "late_table", "late_votes"))
+    for part in (new, old + new[:5], old[:10]):
+        _write_file(spark, folder, part)
+        compiled.compile_feed(feed.read_feed(spark, folder), table, f"{scratch}/late_ck1")
+        votes.update_question_votes(feed.read_feed(spark, folder), log, f"{scratch}/late_ck2")
+    ids = [r[0] for r in compiled.read_compiled(spark, table).select("response_id").collect()]
+    assert sorted(ids) == sorted(r[0] for r in rows)
+    total = sum(r["n_total"] for r in votes.current_question_votes(spark, log).collect())
+    assert total == sum(r[1] is not None and r[2] is not None for r in rows)
