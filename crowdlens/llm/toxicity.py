@@ -54,7 +54,7 @@ def _telling_words(rows: DataFrame, categories: tuple[str, ...]) -> list[str]:
         F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).where(F.col("n") >= MIN_TEXTS)
     # squared difference between seen and expected label counts, over the expected variance
     scores = [(F.col(c) - F.col("n") * share) ** 2 / (F.col("n") * share * (1 - share))
-              for c in categories if 0 < (share := totals[c] / totals["n"]) < 1]
+              for c in categories if 0 < (share := (totals[c] or 0) / max(totals["n"], 1)) < 1]
     if not scores:
         return []
     best = F.greatest(*scores, F.lit(0.0))
