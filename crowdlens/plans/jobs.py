@@ -491,9 +491,9 @@ def crowd_group_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{res.outdir}/ablation_table")
 
 
-def _response_scenario(spark: SparkSession, sf_dir: str, name: str):
+def _response_scenario(spark: SparkSession, sf_dir: str, name: str, models: tuple[str, ...] = tuple(learners.MODELS)):
     return scenarios.run_response_scenario(spark, _responses(spark, sf_dir), read_table(spark, sf_dir, "raters"),
-                                           name, new_output_dir(spark, f"scenario_{name}"))
+                                           name, new_output_dir(spark, f"scenario_{name}"), models)
 
 
 def scenario_peruser(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -510,8 +510,8 @@ def scenario_peruser_tus(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cohort_response_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Metrics on responses of the ten raters each per-response model predicts best."""
-    res = _response_scenario(spark, sf_dir, "peruser_tus")
+    """Metrics on responses of the ten raters that a per-response logistic regression predicts best."""
+    res = _response_scenario(spark, sf_dir, "peruser_tus", ("lr",))
     long = spark.read.parquet(f"{res.outdir}/metrics_long")
     return long.filter(F.col("scope").startswith("top10"))
 

@@ -20,7 +20,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdlens.functions.metrics import COUNT_KEYS, confusion_aggs, metric_columns, round_half_up
 from crowdlens.operators import crowd, folds as folds_mod, learners, raters
 from crowdlens.plans import ablation, reports
 from crowdlens.sources.compile import write_table
@@ -63,8 +62,10 @@ def _spec(models, setups: list[ablation.Setup], fold_ids: list[int], mode: str)
 
 
 def _write_reports(spark: SparkSession, preds: DataFrame, spec: reports.RunSpec, outdir: str,
-                   with_auc: bool, cohort_table: DataFrame | None) -> None:
+                   with_auc: bool, cohort_table: DataFrame | None, average_folds: bool = False) -> None:
     rows = reports.metrics_wide_rows(preds, spec, with_auc=with_auc)
+    if average_folds:
+        rows = reports.fold_averaged(rows)
     write_table(rows, f"{outdir}/metrics_rows")
     rows = spark.read.parquet(f"{outdir}/metrics_rows")
     long = reports.metrics_long(rows)
@@ -176,8 +177,9 @@ def run_response_scenario(spark: SparkSession, responses: DataFrame, raters_df:
                           outdir: str, models: list[str] = tuple(learners.MODELS),
                           params: learners.LearnerParams = learners.LearnerParams(),
                           ablation_mode: str = "none") -> ScenarioResult:
-    """Per-response experiment: predictions and reports (fold-macro metrics
-    for peruser; pooled, per-version and rater-cohort metrics for peruser_tus)."""
+    """Per-response experiment: predictions and reports. Overall metrics are
+    means over the folds for peruser; for peruser_tus they are pooled, with
+    metrics of a rater cohort beside them."""
     lab = labelled_responses(responses)
     fold_ids = folds_mod.fold_ids(folds_mod.plan_folds(lab))
     ff, num, cat, groups = response_rows(responses, raters_df, scenario, fold_ids)
@@ -204,8 +206,7 @@ def run_response_scenario(spark: SparkSession, responses: DataFrame, raters_df:
     spec = _spec(models, setups, fold_ids, ablation_mode)
     if scenario == "peruser":
         flagged = base.withColumn("in_cohort", F.lit(False))
-        _write_reports(spark, flagged, spec, outdir, with_auc=True, cohort_table=None)
-        write_table(fold_macro_table(base), f"{outdir}/fold_macro_metrics")
+        _write_reports(spark, flagged, spec, outdir, with_auc=True, cohort_table=None, average_folds=True)
     else:
         top = prediction_top_raters(base)
         write_table(top, f"{outdir}/top10_users")
@@ -226,15 +227,3 @@ def prediction_top_raters(preds: DataFrame, k: int = 10) -> DataFrame:
     ranked = reports.top_of_window(acc, ["model", "setup"],
                                    [F.col("accuracy").desc(), F.col("n").desc(), F.col("ByWho").asc()], k)
     return ranked.select("model", "setup", F.col("rank").cast("int").alias("rank"), "ByWho", "accuracy", "n")
-
-
-def fold_macro_table(preds: DataFrame) -> DataFrame:
-    """Per (model, setup): fold-averaged rounded accuracy, balanced accuracy,
-    macro F1 and MCC, and summed confusion counts."""
-    per = preds.groupBy("model", "setup", "SurveyVersion").agg(*confusion_aggs(F.col("label"), F.col("y")))
-    m = metric_columns(*[F.col(c) for c in COUNT_KEYS])
-    keys = ["accuracy", "balanced_accuracy", "f1_macro", "mcc"]
-    per = per.select("model", "setup", *COUNT_KEYS, *[round_half_up(m[k]).alias(k) for k in keys])
-    agg = per.groupBy("model", "setup").agg(*[F.avg(k).alias(k) for k in keys],
-                                            *[F.sum(c).cast("double").alias(c) for c in COUNT_KEYS])
-    return agg.unpivot(["model", "setup"], [*keys, *COUNT_KEYS], "metric", "value")

@@ -1,6 +1,6 @@
-"""Report tables of the fixed predictors."""
+"""Report tables: absent survey versions, and metrics that average the folds."""
 
-from crowdlens.plans import jobs
+from crowdlens.plans import jobs, reports
 
 
 def test_reports_carry_a_survey_version_without_responses(spark, sf_tiny, tmp_path):
@@ -11,3 +11,22 @@ def test_reports_carry_a_survey_version_without_responses(spark, sf_tiny, tmp_pa
     assert jobs.best_report(spark, str(tmp_path)).first()["ver4_accuracy"] is None
     scopes = {r[0] for r in jobs.best_report_long(spark, str(tmp_path)).collect()}
     assert {"4", "top10_ver4"} <= scopes
+
+
+def test_averaged_folds_can_pick_another_winner(spark):
+    def votes(model, version, right, wrong):
+        return [(model, "all", version, 1, 1, 0.9)] * right + [(model, "all", version, 0, 1, 0.1)] * wrong
+
+    # made up: "big" is right on the large version only, "even" on most of both
+    rows = votes("big", 1, 10, 0) + votes("big", 2, 0, 2) + votes("even", 1, 7, 3) + votes("even", 2, 2, 0)
+    preds = spark.createDataFrame(
+        [(*r, False) for r in rows],
+        "model string, setup string, SurveyVersion int, label int, y int, proba double, in_cohort boolean")
+    spec = reports.RunSpec(["big", "even"], ["all"], [1, 2, 3])
+    pooled = reports.metrics_wide_rows(preds, spec, with_auc=True)
+    averaged = reports.fold_averaged(pooled)
+    assert reports.winner(pooled, spec).first()["winner_model"] == "big"
+    assert reports.winner(averaged, spec).first()["winner_model"] == "even"
+    got = {r["model"]: r for r in averaged.where("scope = 'overall'").collect()}
+    assert got["big"]["accuracy"] == 0.5 and abs(got["even"]["accuracy"] - 0.85) < 1e-12
+    assert (got["even"]["TP"], got["even"]["FN"], got["even"]["roc_auc"]) == (9, 3, None)
