@@ -12,8 +12,9 @@ probability of 1e-7, and closer pairs far more rarely. Every reported link has
 been confirmed on the full shingle sets.
 
 No step lists all pairs of a set of copies. Equal shingle sets count as one
-class. In the first round each class only meets the smallest class of each of
-its keys; in the second it only meets groups of other components.
+class. Each key is led by its smallest class. In the first round a class meets
+one leader only; in the second, two components that share a key meet once; in the
+last, a class meets all groups of other components with which it shares a key.
 """
 
 from __future__ import annotations
@@ -133,6 +134,22 @@ def _confirm(routes: DataFrame, members: DataFrame, texts: DataFrame) -> DataFra
     return rows.groupBy("group", "part").applyInArrow(_open_group, "a long, b long")
 
 
+def _link(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Confirmed links (a, b) among ``pairs`` (query, group), where a group is one document."""
+    sides = [sketches.select(F.col("doc_id").alias(c), F.col("sketch").alias(f"{c}_sketch")) for c in ("query", "group")]
+    near = checkpointed(pairs.join(sides[0], "query").join(sides[1], "group")
+                        .where(_alike("query_sketch", "group_sketch")).select("query", "group"))
+    leaders = near.select("group").distinct().select("group", F.col("group").alias("doc_id"))
+    return checkpointed(_confirm(near, leaders, texts))
+
+
+def _labelled(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` with ``component``, as far as ``links`` join them."""
+    found = components(links)
+    return checkpointed(classes.join(found, classes["doc_id"] == found["node"], "left").select(
+        "doc_id", "keys", "n_bytes", F.coalesce("component", "doc_id").alias("component")))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``.
 
@@ -150,31 +167,34 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # keys held by one class only lead nowhere; that is most of them
     keyed = firsts.select("doc_id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
-    met = checkpointed(keyed.join(shared.select("key", "leader"), "key"))
-    candidates = met.select("doc_id").distinct()
-    sketches = checkpointed(firsts.join(candidates, "doc_id", "left_semi")
-                            .select("doc_id", "sketch", "n_bytes").dropDuplicates(["doc_id"]))
-    texts = checkpointed(docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi")
-                         .dropDuplicates(["doc_id"]).join(sketches.select("doc_id", "n_bytes"), "doc_id"))
-
-    def sketch_of(name: str) -> DataFrame:
-        return sketches.select(F.col("doc_id").alias(name), F.col("sketch").alias(f"{name}_sketch"))
-
-    # first round: every class against the smallest class of each of its keys
-    pairs = (met.where("doc_id <> leader").select(F.col("doc_id").alias("query"), F.col("leader").alias("group"))
-             .distinct().join(sketch_of("query"), "query").join(sketch_of("group"), "group")
-             .where(_alike("query_sketch", "group_sketch")).select("query", "group"))
-    pairs = checkpointed(pairs)
-    leaders = pairs.select("group").distinct().select("group", F.col("group").alias("doc_id"))
-    links = checkpointed(_confirm(pairs, leaders, texts))
-    found = checkpointed(components(links))
-
-    # second round: classes that share a key and are still apart
-    labelled = (sketches.join(found, sketches["doc_id"] == found["node"], "left")
-                .select("doc_id", "sketch", "n_bytes", F.coalesce("component", "doc_id").alias("component")))
-    at_key = met.select("key", "doc_id").join(labelled, "doc_id")
+    met = checkpointed(keyed.join(shared.select("key", "leader"), "key").groupBy("doc_id", "leader").count())
+    candidates = checkpointed(firsts.join(met.select("doc_id").distinct(), "doc_id", "left_semi")
+                              .select("doc_id", "keys", "sketch", "n_bytes").dropDuplicates(["doc_id"]))
+    texts = checkpointed(docs.select("doc_id", "text").join(candidates.select("doc_id", "n_bytes"), "doc_id")
+                         .dropDuplicates(["doc_id"]))
+
+    # first round: every class against the one leader with which it shares most keys
+    nearest = F.max_by("leader", F.struct("count", F.bitwise_not("leader"))).alias("group")
+    pairs = met.where("doc_id <> leader").groupBy(F.col("doc_id").alias("query")).agg(nearest)
+    links = _link(pairs, candidates, texts)
+
+    # second round: components that share a key, by the two members with most keys in common
+    labelled = _labelled(candidates, links)
+    seats = (labelled.select("component", "doc_id", F.explode("keys").alias("key"))
+             .groupBy("key", "component").agg(F.min("doc_id").alias("query")))
+    firsts_at = seats.groupBy("key").agg(F.min(F.struct("component", "query")).alias("first"),
+                                         F.max("component").alias("last")).where("first.component < last")
+    pairs = (seats.join(firsts_at, "key").where("component > first.component")
+             .groupBy("component", F.col("first.component").alias("other"), "query", F.col("first.query").alias("group"))
+             .count().groupBy("component", "other")
+             .agg(F.max_by(F.struct("query", "group"), F.struct("count", "query", "group")).alias("pair")))
+    links = checkpointed(links.unionByName(_link(pairs.select("pair.*"), candidates, texts)))
+
+    # last round: all classes that share a key and are still apart
+    labelled = _labelled(candidates, links)
+    at_key = labelled.select("component", "doc_id", F.explode("keys").alias("key"))
     open_keys = at_key.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    at_key = at_key.join(open_keys.select("key"), "key")
+    at_key = checkpointed(at_key.join(open_keys.select("key"), "key").join(candidates.select("doc_id", "sketch"), "doc_id"))
     x, y = (at_key.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "sketch", "component")]) for s in "xy")
     # a component of several documents is a group cut by size; its members are alike
     cuts = labelled.groupBy("component").agg(F.ceil(F.sum("n_bytes") / GROUP_BYTES).alias("cuts"))
