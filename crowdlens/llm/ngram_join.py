@@ -34,6 +34,7 @@ THRESHOLD = 75  # per cent of the union
 BANDS, ROWS = 60, 5
 # Estimated matching bits of a pair at the threshold: 262 of 300, give or take 6.
 SKETCH_BITS = BANDS * ROWS
+SKETCH_WORDS = -(-SKETCH_BITS // 64)
 MIN_EQUAL_BITS = 226
 GROUP_BYTES = 1 << 20  # text held by one group, and by one set of queries sent to it
 
@@ -85,11 +86,26 @@ def shingle_features(docs: DataFrame) -> DataFrame:
                    "keys array<long>, sketch array<long>")
 
 
+def _few_differ(bits: list[Column]) -> Column:
+    """Whether ``bits``, set where two sketches differ, leave the threshold within reach."""
+    return sum((F.bit_count(b) for b in bits), F.lit(0)) <= SKETCH_BITS - MIN_EQUAL_BITS
+
+
 def _alike(x: str, y: str) -> Column:
     """Whether two bit sketches leave the threshold within reach."""
-    words = -(-SKETCH_BITS // 64)
-    differ = sum((F.bit_count(F.col(x)[i].bitwiseXOR(F.col(y)[i])) for i in range(words)), F.lit(0))
-    return differ <= SKETCH_BITS - MIN_EQUAL_BITS
+    return _few_differ([F.col(x)[i].bitwiseXOR(F.col(y)[i]) for i in range(SKETCH_WORDS)])
+
+
+def _shared_bits(sketch: str) -> list[Column]:
+    """Aggregates of a group's sketches: the bits that all members have, and those that any has."""
+    return [f(F.col(sketch)[i]).alias(f"{name}_{i}") for i in range(SKETCH_WORDS)
+            for name, f in (("all", F.bit_and), ("any", F.bit_or))]
+
+
+def _within_reach(sketch: str) -> Column:
+    """Whether a sketch may be alike to a member's: bits that differ from all members count against it."""
+    return _few_differ([F.col(f"all_{i}").bitwiseAND(F.bitwise_not(F.col(sketch)[i])).bitwiseOR(
+        F.col(sketch)[i].bitwiseAND(F.bitwise_not(F.col(f"any_{i}")))) for i in range(SKETCH_WORDS)])
 
 
 def _open_group(rows: pa.Table) -> pa.Table:
@@ -147,7 +163,7 @@ def _labelled(classes: DataFrame, links: DataFrame) -> DataFrame:
     """``classes`` with ``component``, as far as ``links`` join them."""
     found = components(links)
     return checkpointed(classes.join(found, classes["doc_id"] == found["node"], "left").select(
-        "doc_id", "keys", "n_bytes", F.coalesce("component", "doc_id").alias("component")))
+        "doc_id", "keys", "sketch", "n_bytes", F.coalesce("component", "doc_id").alias("component")))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -190,19 +206,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .agg(F.max_by(F.struct("query", "group"), F.struct("count", "query", "group")).alias("pair")))
     links = checkpointed(links.unionByName(_link(pairs.select("pair.*"), candidates, texts)))
 
-    # last round: all classes that share a key and are still apart
+    # last round: a component of several documents is a group cut by size, as its members are
+    # alike; at each key, the classes of smaller components meet the groups of larger ones
     labelled = _labelled(candidates, links)
-    at_key = labelled.select("component", "doc_id", F.explode("keys").alias("key"))
-    open_keys = at_key.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    at_key = checkpointed(at_key.join(open_keys.select("key"), "key").join(candidates.select("doc_id", "sketch"), "doc_id"))
-    x, y = (at_key.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "sketch", "component")]) for s in "xy")
-    # a component of several documents is a group cut by size; its members are alike
-    cuts = labelled.groupBy("component").agg(F.ceil(F.sum("n_bytes") / GROUP_BYTES).alias("cuts"))
-    group = F.xxhash64("component", F.pmod(F.hash("doc_id"), F.greatest("cuts", F.lit(1)))).alias("group")
-    members = checkpointed(labelled.join(cuts, "component").select(group, "doc_id"))
-    apart = (x.join(y, "key").where((F.col("component_x") < F.col("component_y")) & _alike("sketch_x", "sketch_y"))
-             .select(F.col("doc_id_x").alias("query"), F.col("doc_id_y").alias("doc_id")).distinct())
-    routes = checkpointed(apart.join(members, "doc_id").select("query", "group").distinct())
+    sizes = labelled.groupBy("component").agg(
+        F.count("*").alias("n"), F.greatest(F.ceil(F.sum("n_bytes") / GROUP_BYTES), F.lit(1)).alias("cuts"))
+    members = checkpointed(labelled.join(sizes, "component").select(
+        F.xxhash64("component", F.pmod(F.hash("doc_id"), "cuts")).alias("group"),
+        "doc_id", F.struct("n", "component").alias("rank"), "keys", "sketch"))
+    at_key = members.select("group", "doc_id", "rank", F.explode("keys").alias("key"))
+    open_keys = at_key.groupBy("key").agg(F.min("rank").alias("x"), F.max("rank").alias("y")).where("x < y")
+    seats = at_key.join(open_keys, "key")
+    queries = (seats.where("rank < y").select("key", "doc_id", "rank")
+               .join(members.select("doc_id", "sketch"), "doc_id"))
+    groups = (seats.where("rank > x").groupBy("key", "group").agg(F.first("rank").alias("group_rank"))
+              .join(members.groupBy("group").agg(*_shared_bits("sketch")), "group"))
+    routes = checkpointed(queries.join(groups, "key").where((F.col("rank") < F.col("group_rank")) & _within_reach("sketch"))
+                          .select(F.col("doc_id").alias("query"), "group").distinct())
+    members = members.select("group", "doc_id")
     wanted = members.join(routes.select("group").distinct(), "group", "left_semi")
     more = checkpointed(_confirm(routes, wanted, texts))
     found = components(links.unionByName(more))
