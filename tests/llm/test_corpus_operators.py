@@ -69,6 +69,18 @@ def test_near_duplicates_share_a_component(docs, nothing):
     assert ngram_join.near_duplicates(nothing).count() == 0
 
 
+def test_chains_of_near_duplicates_are_one_component(spark):
+    """Each text is alike to its neighbours only, so one link to a leader cannot join them all."""
+    def window(chain, start):
+        return " ".join(f"{chain}{i}" for i in range(start, start + 60))
+
+    rows = [((i * 7) % 24, window("near", 3 * i)) for i in range(24)]
+    rows += [(100 + i, window("far", 10 * i)) for i in range(4)]  # 46 of 66 shingles in common: no link
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {
+        **{i: 0 for i in range(24)}, **{100 + i: 100 + i for i in range(4)}}
+
+
 def test_benchmark_passages_are_found_whatever_the_block_size(spark, docs, monkeypatch):
     words = PROSE[1].split()
     items = spark.createDataFrame(
