@@ -133,6 +133,29 @@ def test_search_equals_brute_force(docs, nothing):
     assert topk_search.similar_documents(nothing, nothing).count() == 0
 
 
+def test_search_uses_every_term_of_long_queries(spark, monkeypatch):
+    """All scores against plain BM25, with queries of about 60 distinct terms in several batches."""
+    rng = random.Random(3)
+    texts = {i: " ".join(rng.choices(WORDS, k=rng.randint(5, 90))) for i in range(60)} | {60: PROSE[0], 61: PROSE[0]}
+    words = {i: t.split() for i, t in texts.items()}
+    mean = sum(map(len, words.values())) / len(words)
+    idf = {w: np.log1p((len(words) - n + 0.5) / (n + 0.5))
+           for w in WORDS for n in [sum(w in held for held in words.values())]}
+
+    def score(query, doc):
+        return sum(idf[w] * (tf := words[doc].count(w)) * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(words[doc]) / mean))
+                   for w in sorted(set(words[query])))
+
+    monkeypatch.setattr(topk_search, "TERMS_AT_ONCE", 500)
+    monkeypatch.setattr(topk_search, "COMMON_TERMS", 30)
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    found = {}
+    for r in topk_search.similar_documents(table, table.where("doc_id % 3 = 0"), k=5).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append((r["doc_id"], round(r["score"], 9)))
+    assert found == {q: sorted(((d, round(score(q, d), 9)) for d in texts if d != q and score(q, d)),
+                               key=lambda x: (-x[1], x[0]))[:5] for q in texts if q % 3 == 0}
+
+
 def test_token_counts_cross_blocks():
     tokens = np.array([5, 9, 9, 1, 2, 3, 9, 4], "<u2")
     assert token_counts.separators(tokens, 9, block=2).tolist() == [1, 2, 6]
