@@ -156,6 +156,12 @@ def test_search_uses_every_term_of_long_queries(spark, monkeypatch):
                                key=lambda x: (-x[1], x[0]))[:5] for q in texts if q % 3 == 0}
 
 
+def test_search_finds_the_only_document_with_a_term(spark, docs):
+    outside = spark.createDataFrame([(100, "elan vital ÉLAN"), (101, "unheard")], "doc_id long, text string")
+    found = topk_search.similar_documents(docs.where("doc_id = 9 OR doc_id < 3"), outside).collect()
+    assert [(r["query_id"], r["doc_id"]) for r in found] == [(100, 9)]
+
+
 def test_token_counts_cross_blocks():
     tokens = np.array([5, 9, 9, 1, 2, 3, 9, 4], "<u2")
     assert token_counts.separators(tokens, 9, block=2).tolist() == [1, 2, 6]
