@@ -13,8 +13,9 @@ shards, never on the number of documents.
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdlens.session import new_output_dir
@@ -106,16 +107,24 @@ def place_blocks(blocks: list[tuple[int, int, int]], shards: int) -> dict[tuple[
     return place
 
 
+def _block() -> Column:
+    return F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(BLOCKS)).cast("int")
+
+
+def _weight() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+
+
 def reshard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """``docs`` with ``new_shard`` added; needs doc_id, text and old_shard.
+    """``docs`` with ``block``, ``size`` and ``new_shard`` set; needs doc_id, text and old_shard.
 
     A document weighs the UTF-8 bytes of its text plus one. Rows with equal
     ``doc_id`` in one shard move together. A null ``old_shard`` counts as 0.
     """
     rows = docs.withColumns({
         "old_shard": F.coalesce("old_shard", F.lit(0)).cast("int"),
-        "block": F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(BLOCKS)).cast("int"),
-        "size": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1,
+        "block": _block(),
+        "size": _weight(),
     })
     sizes = rows.groupBy("old_shard", "block").agg(F.sum("size")).collect()
     place = place_blocks(sorted(tuple(r) for r in sizes), shards)
@@ -144,26 +153,46 @@ def rewrite_shards(spark: SparkSession, layout: str, shards: int = SHARDS) -> Da
     """Rebalance a folder of ``old_shard=<n>`` subfolders; (shard, path, rewritten).
 
     Shards that gain or lose documents are written to a new folder beside the
-    session's checkpoints; the paths of untouched shards stay as they are.
+    session's checkpoints, with all columns that they had; the paths of untouched
+    shards stay as they are, and a shard without documents has no path.
     Nothing is deleted: the caller switches over to the returned paths.
     """
-    rows = reshard(spark.read.parquet(layout), shards)
-    moved = rows.where("old_shard <> new_shard").select("old_shard", "new_shard").distinct().collect()
-    touched = sorted({s for r in moved for s in r if s < shards})
-    out = new_output_dir(spark, "shards")
-    (rows.where(F.col("new_shard").isin(touched)).drop("old_shard", "block", "size")
-     .write.partitionBy("new_shard").parquet(out))
-    return spark.createDataFrame(
-        [(s, f"{out}/new_shard={s}" if s in touched else f"{layout}/old_shard={s}", s in touched) for s in range(shards)],
-        "shard int, path string, rewritten boolean")
+    docs = spark.read.parquet(layout)
+    own = [c for c in docs.columns if c != "old_shard"]
+    # within a struct the documents' columns cannot clash with those of the plan
+    rows = reshard(docs.select("doc_id", "text", "old_shard", F.col("old_shard").isNull().alias("unplaced"),
+                               F.struct(*(docs[c] for c in own)).alias("row")), shards)
+    ways = rows.select("old_shard", "new_shard", "unplaced").distinct().collect()
+    held = {r["new_shard"] for r in ways}
+    touched = held & {s for r in ways if r["unplaced"] or r["old_shard"] != r["new_shard"]
+                      for s in (r["old_shard"], r["new_shard"])}
+    out, folder = new_output_dir(spark, "shards"), "new_shard"
+    while folder in {c.lower() for c in own}:
+        folder += "_"
+    (rows.where(F.col("new_shard").isin(sorted(touched))).select("row.*", F.col("new_shard").alias(folder))
+     .write.partitionBy(folder).parquet(out))
+    paths = {s: f"{out}/{folder}={s}" if s in touched else f"{layout}/old_shard={s}" for s in held}
+    return spark.createDataFrame([(s, paths.get(s), s in touched) for s in range(shards)],
+                                 "shard int, path string, rewritten boolean")
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Spread documents that lie by source over eight shards of nearly equal bytes."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select(
-        "doc_id", "text", F.pmod(F.crc32(F.col("source").cast("binary")), F.lit(SHARDS)).alias("old_shard"))
-    placed = reshard(docs).select("doc_id", "old_shard", "block", "new_shard", "size",
-                                  F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"))
+    """Spread documents that lie by source over eight shards of nearly equal bytes.
+
+    The documents are written by source and moved from there; the result lists
+    what the balanced shards' files hold.
+    """
+    by_source = F.coalesce(F.pmod(F.crc32(F.col("source").cast("binary")), F.lit(SHARDS)), F.lit(0)).cast("int")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns({"first_shard": by_source, "old_shard": by_source})
+    shards = []
+    if not docs.isEmpty():
+        layout = new_output_dir(spark, "layout")
+        docs.write.partitionBy("old_shard").parquet(layout)
+        shards = rewrite_shards(spark, layout).where("path IS NOT NULL").collect()
+    files = [spark.read.parquet(r["path"]).withColumn("new_shard", F.lit(r["shard"])) for r in shards]
+    held = reduce(DataFrame.unionByName, files or [docs.limit(0).withColumn("new_shard", F.lit(0))])
+    placed = held.select("doc_id", F.col("first_shard").alias("old_shard"), _block().alias("block"), "new_shard",
+                         _weight().alias("size"), F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"))
     return with_slots(placed).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("new_shard").alias("shard"), "slot",
         F.lit(None).cast("int").alias("grown_shard"), "old_shard")

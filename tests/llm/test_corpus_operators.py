@@ -127,6 +127,31 @@ def test_flow_moves_the_fewest_bytes_and_shards_end_equal(spark, docs, nothing):
     assert reshard.reshard(docs.withColumn("old_shard", F.lit(None).cast("int"))).count() == len(ODD)
 
 
+def test_rewritten_shards_hold_every_document_with_its_own_columns(spark, tmp_path):
+    rows = [(i, "x" * (i % 50), f"block {i}", -i, i % 7, None if i % 9 == 0 else i % 3) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, block string, size long, new_shard long, old_shard int")
+    table.write.partitionBy("old_shard").parquet(str(tmp_path / "layout"))
+    shards = reshard.rewrite_shards(spark, str(tmp_path / "layout"), 4).collect()
+    held = [spark.read.parquet(r["path"]).select(table.columns[:5]).collect() for r in shards]
+    assert sorted(tuple(r) for part in held for r in part) == [r[:5] for r in rows]
+    load = [sum(len(r["text"]) + 1 for r in part) for part in held]
+    assert len(load) == 4 and max(load) - min(load) <= 50
+
+
+def test_balanced_shards_are_read_from_the_written_files(spark, docs, nothing, tmp_path, monkeypatch):
+    docs.write.parquet(str(tmp_path / "some/documents.parquet"))
+    nothing.write.parquet(str(tmp_path / "none/documents.parquet"))
+    written = []
+    rewrite = reshard.rewrite_shards
+    monkeypatch.setattr(reshard, "rewrite_shards", lambda *a: written.append(rewrite(*a)) or written[-1])
+    found = reshard.balanced_shards(spark, str(tmp_path / "some")).collect()
+    assert ids(docs) == sorted((r["doc_id"] for r in found), key=lambda x: (x is None, x))
+    for shard in written[0].collect():
+        here = sorted(r["slot"] for r in found if r["shard"] == shard["shard"])
+        assert here == list(range(spark.read.parquet(shard["path"]).count() if shard["path"] else 0))
+    assert reshard.balanced_shards(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_search_equals_brute_force(docs, nothing):
     found = topk_search.similar_documents(docs, docs.where("doc_id = 3"), k=2).orderBy("rank").collect()
     assert [r["doc_id"] for r in found] == [1, 2] and found[0]["score"] == found[1]["score"]
