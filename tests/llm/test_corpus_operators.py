@@ -187,12 +187,44 @@ def test_search_finds_the_only_document_with_a_term(spark, docs):
     assert [(r["query_id"], r["doc_id"]) for r in found] == [(100, 9)]
 
 
-def test_token_counts_cross_blocks():
+def test_token_counts_cross_blocks(spark, tmp_path):
     tokens = np.array([5, 9, 9, 1, 2, 3, 9, 4], "<u2")
     assert token_counts.separators(tokens, 9, block=2).tolist() == [1, 2, 6]
-    files = pa.record_batch({"path": ["f", "empty"], "content": [tokens.tobytes(), b""]})
-    out, empty = token_counts._scanner(9, 2, 1)(iter([files]))
-    assert empty.num_rows == 0 and out["n_tokens"].to_pylist() == [1, 0, 3, 1] and out["head"].to_pylist() == [[5], [], [1], [4]]
+    (tmp_path / "f").write_bytes(tokens.tobytes())
+    (tmp_path / "empty").write_bytes(b"")
+    out = token_counts.count_tokens(spark, str(tmp_path), 9, 2, 1).orderBy("nth").collect()
+    assert [r["n_tokens"] for r in out] == [1, 0, 3, 1] and [r["head"] for r in out] == [[5], [], [1], [4]]
+
+
+@pytest.mark.parametrize("width, end_id", [(1, 7), (2, 50256), (2, 0), (2, 0x0707), (4, 2)])
+def test_documents_across_the_ranges_of_one_file(spark, tmp_path, width, end_id):
+    """Random token ids, with many that share bytes with the separator, in ranges of 50 bytes."""
+    rng = np.random.default_rng(width + end_id)
+    near = [end_id, end_id & 255, end_id >> 8, (end_id & 255) << 8 | end_id >> 8, 1, 200]
+    files = {}
+    for i in range(6):
+        tokens = rng.choice(np.array(near) % 256 ** width, 150 + i).astype(f"<u{width}")
+        tokens[60:100] = 3  # longer than a range
+        data = tokens.tobytes() + b"\7" * (i % width)  # and a cut-off token
+        data = b"\xef\xbb\xbf" + data[3:] if i == 5 else data
+        (tmp_path / f"part-{i}").write_bytes(data)
+        files[f"part-{i}"] = np.frombuffer(data, f"<u{width}", len(data) // width).tolist()
+    expected = []
+    for name, tokens in files.items():
+        start = nth = 0
+        while start < len(tokens):
+            end = tokens.index(end_id, start) if end_id in tokens[start:] else len(tokens)
+            expected.append((name, nth, start, end - start, tokens[start:end][:3]))
+            start, nth = end + 1, nth + 1
+    old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", 50)
+        spark.conf.set("spark.sql.files.openCostInBytes", 0)
+        found = token_counts.count_tokens(spark, str(tmp_path), end_id, width, 3).collect()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert sorted((r["path"].split("/")[-1], *r[1:]) for r in found) == expected
 
 
 def test_url_rules_and_odd_addresses(spark):
