@@ -116,7 +116,7 @@ def _pack(capacity: int):
     return pack
 
 
-_PACKED = ["lot", "bin", "doc_id", "part", "start", "end", "n_words"]
+_PACKED = ["lot", "bin", "doc_id", "part", "start", "end", "n_words", "cluster"]
 
 
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -126,21 +126,30 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ``capacity`` words, all from different sources and with different texts. A
     null source conflicts with nothing. Null and blank texts are in no sequence.
     """
+    return _packed(docs, capacity).drop("cluster")
+
+
+def _packed(docs: DataFrame, capacity: int) -> DataFrame:
     pieces = checkpointed(text_pieces(docs, capacity))
     lots = max(1, -(-pieces.count() // LOT_PIECES))
     lot = F.pmod(F.xxhash64("doc_id", "part"), F.lit(lots))
     packed = pieces.withColumn("lot", lot).groupBy("lot").applyInArrow(
-        _pack(capacity), "lot long, bin int, doc_id long, part int, start int, end int, n_words int")
+        _pack(capacity), "lot long, bin int, doc_id long, part int, start int, end int, n_words int, cluster long")
     number = F.shiftleft("lot", 20) + F.col("bin")
-    return packed.select(number.alias("sequence_id"), "doc_id", "part", "start", "end", "n_words")
+    return packed.select(number.alias("sequence_id"), "doc_id", "part", "start", "end", "n_words", "cluster")
 
 
 def training_sequences(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """``pack_documents`` with the text of every piece."""
-    packed = pack_documents(docs, capacity)
-    texts = docs.select(F.col("doc_id").alias("_id"), "text").where(F.col("_id").isNotNull()).dropDuplicates(["_id"])
+    """``pack_documents`` with the text of every piece.
+
+    A piece finds its text by ``doc_id`` and the text's hash, so rows without an
+    id and different texts under one id keep their own.
+    """
+    packed = _packed(docs, capacity)
+    texts = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_cluster"), "text").dropDuplicates(["_id", "_cluster"])
     piece = F.substring(F.col("text"), F.col("start") + 1, F.col("end") - F.col("start"))
-    return packed.join(texts, packed["doc_id"] == texts["_id"], "left").select(*packed.columns, piece.alias("text"))
+    same = packed["doc_id"].eqNullSafe(texts["_id"]) & (packed["cluster"] == texts["_cluster"])
+    return packed.join(texts, same, "left").select(*(c for c in packed.columns if c != "cluster"), piece.alias("text"))
 
 
 def packing_plan(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,6 +110,12 @@ def test_packing_keeps_texts_whole_and_conflicts_apart(docs, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_pieces_keep_their_own_text_without_or_with_repeated_ids(spark):
+    rows = [(None, PROSE[0], "a"), (None, PROSE[1], "b"), (1, PROSE[2], "c"), (1, "x" + PROSE[3], "d"), (2, PROSE[4], "e"), (2, PROSE[4], "e")]
+    found = packing.training_sequences(spark.createDataFrame(rows, "doc_id long, text string, source string"), 100).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in found) == sorted((d or 0, t) for d, t, _ in rows)
+
+
 def test_best_fit_passes_over_conflicting_bins():
     bins = packing.Bins(10)
     assert [bins.place(7, 1, 0), bins.place(6, 2, 1), bins.place(3, 1, 0), bins.place(1, 4, 1)] == [0, 1, 1, 0]
