@@ -1,11 +1,14 @@
-"""Cutting lineage through the shared checkpoint folder."""
+"""Cutting lineage through the shared checkpoint folder, and broadcasts of a checked size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crowdlens.session import shared_root
 
+BROADCAST_ROWS = 200_000  # of narrow rows: some 10 to 20 MB in each executor
+
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """The rows of ``df``, written once to the folder that all executors share.
@@ -18,3 +21,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return df.checkpoint()
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df``, a written table of narrow rows, marked for a broadcast if its row count allows one.
+
+    Beyond that size Spark shuffles both sides of the join.
+    """
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
