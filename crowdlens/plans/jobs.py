@@ -415,9 +415,8 @@ def knn_vote(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact 7-NN vote of held-out questions on (n_yes, n_no)."""
     cf = crowd.crowd_features(_responses(spark, sf_dir))
     ids = question_folds(cf)
-    q = cf.select("SurveyVersion", "QuestionNum", F.col("n_yes").alias("gx"), F.col("n_no").alias("gy"),
-                  F.col("y").alias("lab"))
-    votes = knn.knn_vote_grid(q, ids)
+    rows = cf.select(*QUESTION_KEY, F.array("n_yes", "n_no").alias("x"), F.col("y").alias("lab"))
+    votes = knn.knn_vote_folds(rows, ids, QUESTION_KEY)
     return votes.join(cf.select(*QUESTION_KEY, "y"), QUESTION_KEY, "inner").select(
         *QUESTION_KEY, "holdout_version", "proba", "label", "y")
 
@@ -448,8 +447,7 @@ def lovo_gradient_boosting(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def knn_vote_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """7-NN vote on filled, standardised crowd features (exact while a fold's
-    train matrix is small enough to broadcast, LSH candidates beyond)."""
+    """7-NN vote on filled, standardised crowd features; the neighbours are exact."""
     return _crowd_learner(spark, sf_dir, "knn")
 
 

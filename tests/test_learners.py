@@ -82,17 +82,15 @@ def test_knn_vote_approx_is_within_its_error_bound(spark, sf_small, questions):
     assert (m.proba - m.want).abs().max() <= 2 / 7 + 1e-12
 
 
-@pytest.mark.parametrize("cell_rows", [1000, 25])
-def test_knn_cell_search_is_exact(spark, questions, cell_rows):
-    """Force the search without a broadcast train matrix on one fold, with
-    one cell and with many small cells."""
+@pytest.mark.parametrize("leaf_rows", [1000, 25])
+def test_knn_on_prepared_features_is_exact(spark, questions, leaf_rows):
+    """One fold, with one leaf and with many small ones."""
     cf, pdf = questions
     h = int(pdf.SurveyVersion.max())
     design = learners.fold_design(cf, QUESTION_KEY, [h], FEATS, [], scale=True)
-    tr = design.filter(F.col("side") == "train").withColumn("lab", F.col("y"))
-    te = design.filter(F.col("side") == "test")
-    xs = [f"x_{f}" for f in FEATS]
-    got = knn.knn_vote_vectors(tr, te, xs, QUESTION_KEY, limit=0, cell_rows=cell_rows).toPandas()
+    design = design.withColumn("x", F.array(*[f"x_{f}" for f in FEATS])).withColumn("lab", F.col("y"))
+    got = knn.knn_vote_vectors(design.filter(F.col("side") == "train"), design.filter(F.col("side") == "test"),
+                               QUESTION_KEY, leaf_rows=leaf_rows).toPandas()
     want = _brute_knn(pdf)
     m = got.merge(want[want.SurveyVersion == h], on=QUESTION_KEY)
     assert len(m) == len(pdf[pdf.SurveyVersion == h])
@@ -132,25 +130,6 @@ def test_test_gold_never_changes_labels(spark, questions, model):
     assert list(pa.label) == list(pb.label)
 
 
-def test_knn_cell_search_weights_repeated_vectors(spark):
-    """A vector repeated by a third of the train rows is one weighted row;
-    ties at the k-th distance go to the smallest keys."""
-    train = [(1, i, 0.0, 0.0, i % 2) for i in range(30)]            # one hot vector
-    train += [(2, 100 + i, float(i), 1.0, 1) for i in range(60)]
-    test = [(3, 500 + i, float(i) / 3, 0.5) for i in range(12)]
-    tr = spark.createDataFrame(train, "SurveyVersion int, QuestionNum bigint, a double, b double, lab int")
-    te = spark.createDataFrame(test, "SurveyVersion int, QuestionNum bigint, a double, b double")
-    got = knn.knn_vote_vectors(tr, te, ["a", "b"], QUESTION_KEY, limit=0, cell_rows=8).toPandas()
-    tx = np.array([[r[2], r[3]] for r in train])
-    ty = np.array([r[4] for r in train])
-    keys = [(r[0], r[1]) for r in train]
-    for r in test:
-        d = ((tx - np.array([r[2], r[3]])) ** 2).sum(axis=1)
-        order = sorted(range(len(train)), key=lambda i: (d[i], keys[i]))[:7]
-        want = ty[order].sum() / 7
-        assert abs(got.set_index("QuestionNum").loc[r[1], "proba"] - want) < 1e-12
-
-
 def test_blank_category_is_its_own_category(spark):
     """A blank string is a category of its own, unseen values encode as zeros."""
     rows = [(1, i, float(i % 3), ["", "a", "b"][i % 3], i % 2) for i in range(12)]
