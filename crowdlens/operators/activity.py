@@ -10,7 +10,7 @@ from crowdlens.functions.labels import strip_space
 from crowdlens.functions.numeric import (
     MICROS_PER_DAY, MICROS_PER_HOUR, utc_day, utc_day_start_micros)
 from crowdlens.functions.quantiles import exact_median
-from crowdlens.sources.tables import QUESTION_KEY, keyed, labelled_responses
+from crowdlens.sources.tables import QUESTION_KEY, SCORE_COLUMNS, keyed, labelled_responses
 
 
 def late_arrivals(responses: DataFrame) -> DataFrame:
@@ -104,6 +104,21 @@ def explode_survey_export(export: DataFrame) -> DataFrame:
         "finished")
 
 
+def compile_from_export(export: DataFrame, facts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The experiment dataset rebuilt from the raw export: one row per answer.
+
+    ``facts`` holds gold label ``y`` and median scores per question, ``pairs`` the
+    names of the compared tables. Every answer stays once, with nulls for what a
+    lookup lacks; a question listed twice in ``pairs`` takes its first pair of names.
+    """
+    names = pairs.groupBy("QuestionNum").agg(F.min(F.struct("left_table", "right_table")).alias("names"))
+    rows = explode_survey_export(export).join(facts, QUESTION_KEY, "left").join(names, "QuestionNum", "left")
+    return rows.select(
+        "session_id", "position", "ByWho", *QUESTION_KEY, F.col("vote").alias("SurveyAnswer"), F.col("y").alias("ActualAnswer"),
+        "ConfidenceLevel", "DecisionTime", "ClickCount", "Explanation", "names.left_table", "names.right_table",
+        *SCORE_COLUMNS)
+
+
 def export_reconciliation(export: DataFrame, responses: DataFrame) -> DataFrame:
     """Keys (ByWho, SurveyVersion, QuestionNum) found on only one side of
     the raw export and the compiled responses, with their entry counts.

@@ -92,17 +92,21 @@ def crowd_gold(responses: DataFrame) -> DataFrame:
         F.when(y == 1, F.col("_g1")).otherwise(F.col("_g0")).alias("n_agree"))
 
 
-def scored_truth(responses: DataFrame) -> DataFrame:
-    """Per question with a mapped gold: median algorithm scores over all its
-    responses and the gold label (as :func:`crowd_gold`), in one
-    aggregation instead of two joined ones."""
+def question_facts(responses: DataFrame) -> DataFrame:
+    """Per question: median algorithm scores over all its responses and the gold
+    label (as :func:`crowd_gold`, null without a mapped gold), in one aggregation."""
     rows = keyed(with_labels(responses))
     agg = rows.groupBy(*QUESTION_KEY).agg(
         *[F.median(c).alias(c) for c in SCORE_COLUMNS],
         _count_if(F.col("gold01") == 1).alias("_g1"),
         _count_if(F.col("gold01") == 0).alias("_g0"))
-    return agg.filter(F.col("_g1") + F.col("_g0") > 0).select(
-        *QUESTION_KEY, *SCORE_COLUMNS, mode_label(F.col("_g1"), F.col("_g0")).cast("int").alias("y"))
+    y = F.when(F.col("_g1") + F.col("_g0") > 0, mode_label(F.col("_g1"), F.col("_g0")))
+    return agg.select(*QUESTION_KEY, *SCORE_COLUMNS, y.cast("int").alias("y"))
+
+
+def scored_truth(responses: DataFrame) -> DataFrame:
+    """:func:`question_facts` of the questions with a mapped gold."""
+    return question_facts(responses).filter(F.col("y").isNotNull())
 
 
 def question_truth(responses: DataFrame) -> DataFrame:

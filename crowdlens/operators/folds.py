@@ -14,6 +14,7 @@ and enters plans as literals.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from crowdlens.functions.labels import strip_space
 from crowdlens.functions.numeric import minmax_scale, range_scale, safe_ratio
 from crowdlens.session import shared_root
+from crowdlens.sources.lasting import replace_parts
 from crowdlens.sources.tables import QUESTION_KEY, keyed, labelled_responses
 
 # The per-response feature universe, by group.
@@ -102,26 +104,24 @@ def response_base_features(responses: DataFrame) -> DataFrame:
     )
 
 
-def fold_user_stats(labelled: DataFrame, folds: list[int]) -> DataFrame:
-    """Per fold and rater, train-only timing / confidence / correctness stats."""
-    rows = labelled.filter(F.col("ByWho").isNotNull())
-    part = rows.groupBy("ByWho", "SurveyVersion").agg(
+def rater_sums(labelled: DataFrame) -> DataFrame:
+    """Per rater and version, the sums, counts and extremes that rater statistics are made of."""
+    return labelled.groupBy("ByWho", "SurveyVersion").agg(
         F.sum("DecisionTime").alias("s_dt"), F.count("DecisionTime").alias("c_dt"),
         F.sum("ConfidenceLevel").alias("s_cl"), F.count("ConfidenceLevel").alias("c_cl"),
         F.min("DecisionTime").alias("dt_min"), F.max("DecisionTime").alias("dt_max"),
         F.min("ConfidenceLevel").alias("cl_min"), F.max("ConfidenceLevel").alias("cl_max"),
-        F.count(F.when((F.col("vote01") == 1) & (F.col("gold01") == 1), 1)).alias("cy"),
-        F.count(F.when((F.col("vote01") == 0) & (F.col("gold01") == 0), 1)).alias("cn"),
-        F.count(F.lit(1)).alias("n"))
-    per_fold = part.select("*", F.explode(train_folds_of(F.col("SurveyVersion"), folds)).alias("fold"))
-    agg = per_fold.groupBy("fold", "ByWho").agg(
-        F.sum("s_dt").alias("s_dt"), F.sum("c_dt").alias("c_dt"),
-        F.sum("s_cl").alias("s_cl"), F.sum("c_cl").alias("c_cl"),
-        F.min("dt_min").alias("dt_min"), F.max("dt_max").alias("dt_max"),
-        F.min("cl_min").alias("cl_min"), F.max("cl_max").alias("cl_max"),
-        F.sum("cy").alias("cy"), F.sum("cn").alias("cn"))
+        F.count_if((F.col("vote01") == 1) & (F.col("gold01") == 1)).alias("cy"),
+        F.count_if((F.col("vote01") == 0) & (F.col("gold01") == 0)).alias("cn"))
+
+
+def rater_stats(sums: DataFrame, keys: list[str]) -> DataFrame:
+    """Rater statistics per ``keys`` from rows of :func:`rater_sums`."""
+    agg = sums.where(F.col("ByWho").isNotNull()).groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in ("s_dt", "c_dt", "s_cl", "c_cl", "cy", "cn")],
+        *[F.min(c).alias(c) for c in ("dt_min", "cl_min")], *[F.max(c).alias(c) for c in ("dt_max", "cl_max")])
     return agg.select(
-        F.col("fold").cast("int").alias("fold"), "ByWho",
+        *keys,
         (F.col("s_dt") / F.nullif(F.col("c_dt"), F.lit(0))).cast("double").alias("MIDT"),
         (F.col("s_cl") / F.nullif(F.col("c_cl"), F.lit(0))).cast("double").alias("MICL"),
         F.col("dt_min").cast("long").alias("dt_min"), F.col("dt_max").cast("long").alias("dt_max"),
@@ -130,6 +130,32 @@ def fold_user_stats(labelled: DataFrame, folds: list[int]) -> DataFrame:
         (F.col("cy") - F.col("cn")).cast("double").alias("Diff_CAns"))
 
 
+def fold_user_stats(labelled: DataFrame, folds: list[int]) -> DataFrame:
+    """Per fold and rater, train-only timing / confidence / correctness stats."""
+    fold = F.explode(train_folds_of(F.col("SurveyVersion"), folds).cast("array<int>")).alias("fold")
+    return rater_stats(rater_sums(labelled).select("*", fold), ["fold", "ByWho"])
+
+
+def add_rater_week(week: dt.date, labelled: DataFrame, path: str) -> None:
+    """Store one week's rater sums in the table at ``path``; a repeated week replaces itself."""
+    replace_parts(rater_sums(labelled).withColumn("week", F.lit(week)), path, "week")
+
+
+def weekly_rater_stats(stored: DataFrame) -> DataFrame:
+    """:func:`fold_user_stats` as they stood after every week, from stored weekly sums alone.
+
+    A version is a fold from the week of its first labelled response on.
+    """
+    since = stored.groupBy("SurveyVersion").agg(F.min("week").alias("week")).collect()  # a row per version
+    weeks = F.array(*[F.lit(r[0]) for r in stored.select("week").distinct().collect()])
+    folds = F.array(*[F.struct(F.lit(r["SurveyVersion"]).cast("int").alias("fold"), F.lit(r["week"]).alias("since"))
+                      for r in since if r["SurveyVersion"] is not None])
+    later = stored.withColumn("week", F.explode(F.filter(weeks, lambda w: w >= F.col("week"))))
+    known = F.filter(folds, lambda f: (f["since"] <= F.col("week")) & ~f["fold"].eqNullSafe(F.col("SurveyVersion")))
+    return rater_stats(later.select("*", F.explode(F.transform(known, lambda f: f["fold"])).alias("fold")),
+                       ["week", "fold", "ByWho"])
+
+
 def question_train_stats(labelled: DataFrame) -> DataFrame:
     """Per question timing / confidence stats and the majority vote.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crowdlens.operators import crowd, raters
 from crowdlens.plans import reports
-from crowdlens.sources.compile import write_table
+from crowdlens.sources.lasting import replace_parts
 from crowdlens.sources.tables import QUESTION_KEY
 
 FIXED_MODELS = ["majority", "starnie"]
@@ -59,9 +59,9 @@ def prediction_table(preds: DataFrame, scenario_id: str = "S5", method_prefix: s
 
 
 def write_predictions(spark: SparkSession, preds: DataFrame, out_path: str) -> DataFrame:
-    """Predictions as one table partitioned by model and setup."""
+    """Predictions as one table partitioned by model and setup; other models and setups there stay."""
     table = prediction_table(preds)
-    write_table(table, out_path, partition_by=["model", "setup"])
+    replace_parts(table, out_path, ["model", "setup"])
     return spark.read.parquet(out_path).select(*table.columns)
 
 

@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 
 from crowdlens.functions.labels import to01_with_fallback, unmapped_share
 from crowdlens.functions.metrics import COUNT_KEYS, to_long, with_metrics
-from crowdlens.operators import activity, crowd, evaluation, folds, knn, learners, prepare, raters
+from crowdlens.operators import activity, agreement, crowd, evaluation, folds, knn, learners, prepare, raters
 from crowdlens.plans import crowd_reports, reports, scenarios
 from crowdlens.session import new_output_dir
 from crowdlens.sources import compile as comp
+from crowdlens.sources import lasting
 from crowdlens.streaming import activity as stream_activity
 from crowdlens.streaming import compiled as stream_compiled
 from crowdlens.streaming import feed as stream_feed
 from crowdlens.streaming import votes as stream_votes
 from crowdlens.sources.tables import (
-    QUESTION_KEY, SCORE_COLUMNS, labelled_responses, latest_profiles, load_responses, read_table)
+    QUESTION_KEY, SCORE_COLUMNS, distinct_responses, labelled_responses, latest_profiles, load_responses, read_table)
 
 
 def _responses(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -32,10 +33,10 @@ def _responses(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sources
 
-def compile_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Compiled response table: one row per delivered response, written."""
+def compile_responses(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
+    """Compiled response table: one row per delivered response, written in place of an earlier ``table``."""
     return comp.compile_responses(spark, read_table(spark, sf_dir, "judgments"),
-                                  new_output_dir(spark, "compiled_responses"))
+                                  table or new_output_dir(spark, "compiled_responses"))
 
 
 def quarantine_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,20 +46,44 @@ def quarantine_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
     return q
 
 
-def latest_rater_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rater dimension after merging the profile feed (latest profile wins)."""
-    merged = comp.merge_rater_profiles(None, read_table(spark, sf_dir, "raters"))
-    out = new_output_dir(spark, "rater_dimension")
-    comp.write_table(merged, out)
-    return spark.read.parquet(out)
+def latest_rater_profiles(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
+    """Rater dimension after merging the profile feed into ``table`` (latest profile wins)."""
+    feed, table = read_table(spark, sf_dir, "raters"), table or new_output_dir(spark, "rater_dimension")
+    lasting.merge_into(table, feed, ["ByWho"], comp.profile_order(), ["ByWho"], load=sf_dir)
+    return spark.read.parquet(table).select(*feed.columns)
 
 
-def latest_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Final answer per rater and question after merging all responses."""
-    merged = comp.merge_latest_answers(None, _responses(spark, sf_dir))
-    out = new_output_dir(spark, "final_answers")
-    comp.write_table(merged, out)
-    return spark.read.parquet(out)
+def latest_answers(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
+    """Final answer per rater and question after merging all responses into ``table``."""
+    feed, table = read_table(spark, sf_dir, "judgments"), table or new_output_dir(spark, "final_answers")
+    lasting.merge_into(table, feed.select(*comp.ANSWER_COLUMNS), comp.ANSWER_KEY, comp.answer_order(),
+                       ["SurveyVersion", "QuestionNum"], load=sf_dir)
+    return spark.read.parquet(table).select(*comp.ANSWER_COLUMNS)
+
+
+def merge_weekly_answers(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """What each weekly load changed in the lasting table of final answers in ``folder``."""
+    folder = folder or new_output_dir(spark, "weekly_answers")
+    for week, rows in lasting.weekly_loads(read_table(spark, sf_dir, "judgments")):
+        lasting.load_answers(week, rows, folder)
+    return lasting.load_log(spark, folder)
+
+
+def weekly_rater_stats(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
+    """Rater statistics per fold as they stood after each weekly load into ``table``."""
+    table = table or new_output_dir(spark, "rater_weeks")
+    for week, rows in lasting.weekly_loads(read_table(spark, sf_dir, "judgments")):
+        folds.add_rater_week(week, labelled_responses(distinct_responses(rows)), table)
+    return folds.weekly_rater_stats(spark.read.parquet(table))
+
+
+def compile_from_export(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
+    """The experiment dataset rebuilt from the raw survey export, written to ``table``."""
+    table = table or new_output_dir(spark, "compiled_from_export")
+    comp.write_table(activity.compile_from_export(
+        read_table(spark, sf_dir, "survey_export"), crowd.question_facts(_responses(spark, sf_dir)),
+        read_table(spark, sf_dir, "table_pairs")), table)
+    return spark.read.parquet(table)
 
 
 def enrich_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -330,6 +355,18 @@ def domain_crowd_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     return activity.domain_crowd_accuracy(_majority(spark, sf_dir), read_table(spark, sf_dir, "table_pairs"))
 
 
+def rater_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Krippendorff's alpha of the raters' final votes, overall and per version."""
+    return agreement.rater_agreement(read_table(spark, sf_dir, "judgments"))
+
+
+def crowd_truth_em(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
+    """Each question's answer from votes alone; the raters' reliability is written to ``table``."""
+    questions, reliability = agreement.crowd_truth(_responses(spark, sf_dir))
+    comp.write_table(reliability, table or new_output_dir(spark, "rater_reliability"))
+    return questions
+
+
 def explanation_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
     return activity.explanation_effect(_responses(spark, sf_dir))
 
@@ -396,9 +433,10 @@ def run_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return crowd_reports.run_manifest(spark, r, spec, n_q, new_output_dir(spark, "crowd_run"))
 
 
-def write_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def write_predictions(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
+    """Predictions of both fixed predictors, in place of the same models and setups in ``table``."""
     _, preds, _ = _fixed(spark, sf_dir)
-    return crowd_reports.write_predictions(spark, preds, new_output_dir(spark, "predictions"))
+    return crowd_reports.write_predictions(spark, preds, table or new_output_dir(spark, "predictions"))
 
 
 # ---------------------------------------------------------------- neighbours

@@ -18,6 +18,7 @@ REFERENCE_FILES = {
     "quarantine_responses": "sources/quarantine_reasons.sql",
     "latest_rater_profiles": "sources/latest_rater_profiles.sql",
     "latest_answers": "sources/latest_answers.sql",
+    "compile_from_export": "operators/compile_from_export.sql",
     "enrich_responses": "sources/enriched_responses.sql",
     "label_normalise": "sources/label_normalise.sql",
     "valid_target": "sources/valid_target.sql",
@@ -39,6 +40,7 @@ REFERENCE_FILES = {
     "top_raters": "operators/top_raters.sql",
     "rater_calibration": "operators/rater_calibration.sql",
     "rater_resolution": "operators/rater_resolution.sql",
+    "rater_agreement": "operators/rater_agreement.sql",
     "rater_version_overlap": "operators/rater_version_overlap.sql",
     "cohort_question_metrics": "operators/cohort_question_metrics.sql",
     "lovo_folds": "operators/lovo_folds.sql",

@@ -1,10 +1,8 @@
-"""Compiling the response feed into clean tables, and keyed merges.
+"""Compiling the response feed into clean tables, and the rules for the latest row of a key.
 
-Tables are written as Parquet. A merge here is "union the current table
-with the new batch, keep the winning row per key": a ranking window with a
-``= 1`` filter, which Spark turns into a per-partition limit before the
-shuffle. The merged result is written to a new location, never over the
-table it was read from.
+Tables are written as Parquet. The latest row is found by a ranking window with a
+``= 1`` filter, which Spark turns into a per-partition limit before the shuffle.
+:mod:`crowdlens.sources.lasting` merges by the same rules into stored tables.
 """
 
 from __future__ import annotations
@@ -63,8 +61,7 @@ def split_quarantine(spark: SparkSession, responses: DataFrame, quarantine_path:
                      usable_path: str) -> tuple[DataFrame, DataFrame]:
     """Write the quarantine (response_id, reason) and the usable responses.
 
-    The reason is computed once and the tagged rows are checkpointed to the
-    quarantine write; the usable table is the complement.
+    Each row goes to exactly one of the two tables.
     """
     tagged = responses.withColumn("reason", quarantine_reason())
     write_table(tagged.filter(F.col("reason").isNotNull()).select("response_id", "reason"), quarantine_path)
@@ -84,17 +81,6 @@ def profile_order() -> list[Column]:
             F.col("Education").desc_nulls_last()]
 
 
-def merge_rater_profiles(current: DataFrame | None, feed: DataFrame) -> DataFrame:
-    """Upsert a profile feed into the rater dimension (latest profile wins).
-
-    The winner rule is a total order on the profile fields, so applying
-    batches in any order, or twice, gives the same dimension.
-    """
-    feed = feed.filter(F.col("ByWho").isNotNull())
-    rows = feed if current is None else current.unionByName(feed)
-    return keep_latest(rows, ["ByWho"], profile_order())
-
-
 ANSWER_KEY = ["ByWho", "SurveyVersion", "QuestionNum"]
 ANSWER_COLUMNS = ["ByWho", "SurveyVersion", "QuestionNum", "response_id", "SurveyAnswer", "ActualAnswer",
                   "ConfidenceLevel", "DecisionTime", "submitted_at"]
@@ -105,12 +91,7 @@ def answer_order() -> list[Column]:
     return [F.col("submitted_at").desc_nulls_last(), F.col("response_id").desc()]
 
 
-def merge_latest_answers(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge responses into the final-answer table keyed by rater, version
-    and question: the latest submission wins, ties to the larger response_id.
-    Order-independent and idempotent."""
-    rows = batch.filter(F.col("ByWho").isNotNull() & F.col("SurveyVersion").isNotNull()
-                        & F.col("QuestionNum").isNotNull()).select(*ANSWER_COLUMNS)
-    if current is not None:
-        rows = current.select(*ANSWER_COLUMNS).unionByName(rows)
-    return keep_latest(rows, ANSWER_KEY, answer_order())
+def final_answers(responses: DataFrame) -> DataFrame:
+    """Each rater's final answer per question: the latest submission, ties to
+    the larger response_id. Responses with a null key are left out."""
+    return keep_latest(responses.select(*ANSWER_COLUMNS).dropna(subset=ANSWER_KEY), ANSWER_KEY, answer_order())

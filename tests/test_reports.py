@@ -10,7 +10,7 @@ def test_reports_carry_a_survey_version_without_responses(spark, sf_tiny, tmp_pa
     assert wide and all(r["ver4_accuracy"] == "" and r["ver3_accuracy"] != "" for r in wide)
     assert jobs.best_report(spark, str(tmp_path)).first()["ver4_accuracy"] is None
     scopes = {r[0] for r in jobs.best_report_long(spark, str(tmp_path)).collect()}
-    assert {"4", "top10_ver4"} <= scopes
+    assert "top10_ver4" in scopes and "3" in scopes and "4" not in scopes
 
 
 def test_averaged_folds_can_pick_another_winner(spark):
