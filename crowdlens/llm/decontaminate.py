@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdlens.llm.durable import checkpointed
+from crowdlens.llm.durable import checkpointed, text_key
 
 WINDOW = 10
 ITEM_BLOCK_BYTES = 2 << 20
@@ -84,7 +84,7 @@ def _scanner(items: list[tuple]) -> Callable[[Iterator[pa.RecordBatch]], Iterato
         searches = build_searches(text for _, text in items)
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for key, doc_id, text in zip(batch["text_key"], batch["doc_id"], batch["text"]):
                 words = words_of(text.as_py())
                 spans: list[list[int]] = []
                 found: set[int] = set()
@@ -96,20 +96,20 @@ def _scanner(items: list[tuple]) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                         else:
                             spans.append([start, start + search.length])
                 known = {items[i][0] for i in found} - {None}
-                rows.append((doc_id.as_py(), len(words), [{"start": a, "end": b} for a, b in spans], sorted(known)))
-            columns = list(zip(*rows)) or [[]] * 4
+                rows.append((key.as_py(), doc_id.as_py(), len(words), [{"start": a, "end": b} for a, b in spans], sorted(known)))
+            columns = list(zip(*rows)) or [[]] * len(_NAMES)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES)], names=_NAMES)
 
     return scan
 
 
-_NAMES = ["doc_id", "n_words", "spans", "items"]
-_TYPES = [pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])), pa.list_(pa.string())]
-_SCHEMA = "doc_id long, n_words long, spans array<struct<start: int, end: int>>, items array<string>"
+_NAMES = ["text_key", "doc_id", "n_words", "spans", "items"]
+_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])), pa.list_(pa.string())]
+_SCHEMA = "text_key long, doc_id long, n_words long, spans array<struct<start: int, end: int>>, items array<string>"
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, n_words, spans, items), one row per row of ``docs``.
+    """(text_key, doc_id, n_words, spans, items), one row per row of ``docs``.
 
     ``spans`` are the word ranges covered by benchmark windows; they may touch
     or overlap. ``items`` lists the ids of the items with an occurring window.
@@ -120,24 +120,23 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("string").alias("item_id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // ITEM_BLOCK_BYTES))
-    texts = docs.select("doc_id", "text")
+    texts = docs.select(text_key().alias("text_key"), "doc_id", "text")
     scans = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         scans.append(texts.mapInArrow(_scanner([tuple(r) for r in rows.distinct().collect()]), _SCHEMA))
     if blocks == 1:
         return scans[0]
-    # ids may repeat, so what the blocks say of a row is joined by id and length
-    merged = scans[0].select("doc_id", "n_words")
+    merged = scans[0].select("text_key", "doc_id", "n_words")
     hits = None
     for scan in scans:
-        part = checkpointed(scan.where(F.size("spans") > 0).distinct())
+        part = checkpointed(scan.where(F.size("spans") > 0).dropDuplicates(["text_key"]))
         hits = part if hits is None else hits.unionByName(part)
-    hits = hits.groupBy("doc_id", "n_words").agg(
+    hits = hits.groupBy("text_key").agg(
         F.flatten(F.collect_list("spans")).alias("spans"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
-    return (merged.join(hits, merged["doc_id"].eqNullSafe(hits["doc_id"]) & (merged["n_words"] == hits["n_words"]), "left")
-            .select(merged["doc_id"], merged["n_words"], F.coalesce("spans", F.expr("cast(array() as array<struct<start: int, end: int>>)")).alias("spans"),
-                    F.coalesce("items", F.expr("cast(array() as array<string>)")).alias("items")))
+    return merged.join(hits, "text_key", "left").select(*[
+        F.coalesce(f.name, F.array().cast(f.dataType)).alias(f.name) if f.name in ("spans", "items") else f.name
+        for f in scans[0].schema])
 
 
 def covered_words(spans: str = "spans") -> Column:
@@ -152,8 +151,9 @@ def covered_words(spans: str = "spans") -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage."""
-    hit = benchmark_passages(docs, benchmark).where(F.size("spans") > 0).select("doc_id").distinct()
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")
+    hit = benchmark_passages(docs, benchmark).where(F.size("spans") > 0).select("text_key").distinct()
+    rows = docs.select(F.struct("*").alias("row"), text_key().alias("text_key"))  # no clash with columns of docs
+    return rows.join(hit, "text_key", "left_anti").select("row.*")
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

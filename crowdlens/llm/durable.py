@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.session import shared_root
@@ -23,6 +23,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def text_key() -> Column:
+    """Tells rows apart by ``doc_id`` and text; only exact repeats share it."""
+    return F.xxhash64("doc_id", "text")
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """``df``, a written table of narrow rows, marked for a broadcast if its row count allows one.
 

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crowdlens.llm.durable import text_key
+
 MIN_CHARS = 10
 SPREAD = 64
 RANGE_BITS = 12
@@ -40,7 +42,7 @@ def lines_of(text: Column) -> Column:
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(doc_id, pos) of each line to drop.
+    """(doc_id, text_key, pos) of each line to drop.
 
     A line is compared without ASCII white space at its ends and without
     regard to the case of A-Z. It is dropped unless its document has the
@@ -51,30 +53,30 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     line = F.btrim("line", F.lit(ASCII_SPACE))
     lines = (
         docs.where(F.col("doc_id").isNotNull())
-        .select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("pos", "line"))
+        .select("doc_id", text_key().alias("text_key"), F.posexplode(lines_of(F.col("text"))).alias("pos", "line"))
         .where(F.char_length(line) >= min_chars)
-        .select("doc_id", "pos", ascii_lower(line).alias("key"))
+        .select("doc_id", "text_key", "pos", ascii_lower(line).alias("key"))
         # 96 bits: at 10^12 lines a chance collision of both hashes stays unlikely
-        .select("doc_id", "pos", F.xxhash64("key").alias("h"), F.hash("key").alias("h2"),
+        .select("doc_id", "text_key", "pos", F.xxhash64("key").alias("h"), F.hash("key").alias("h2"),
                 F.pmod(F.hash("doc_id"), F.lit(SPREAD)).cast("short").alias("part"))
     )
     # hashes are uniform, so equal ranges of them hold equal shares and need no sampling pass
     ranged = lines.withColumn("range", F.shiftright("h", 64 - RANGE_BITS)).repartition("range", "part")
     in_range = Window.partitionBy("range", "part", "h", "h2").orderBy("doc_id", "pos")
     streamed = ranged.withColumn("first_doc", F.first("doc_id").over(in_range))
-    later = streamed.where("doc_id > first_doc").select("doc_id", "pos")
+    later = streamed.where("doc_id > first_doc").select("doc_id", "text_key", "pos")
     # the first document of every sub-range is still open: the smallest of them keeps the line
     across = Window.partitionBy("h", "h2").orderBy("doc_id", "pos")
     heads = (
-        streamed.where("doc_id = first_doc").select("h", "h2", "doc_id", "pos")
+        streamed.where("doc_id = first_doc").select("h", "h2", "doc_id", "text_key", "pos")
         .withColumn("owner", F.first("doc_id").over(across))
-        .where("doc_id > owner").select("doc_id", "pos")
+        .where("doc_id > owner").select("doc_id", "text_key", "pos")
     )
     return later.unionByName(heads)
 
 
 def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """One row per document that loses lines: (doc_id, keep).
+    """One row per document that loses lines: (doc_id, text_key, keep).
 
     ``keep`` maps a word number to 64 bits; bit b of word w tells whether line
     64 * w + b stays. Words and documents in which every line stays are left
@@ -83,10 +85,10 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     one = F.lit(1).cast("long")
     words = (
         repeated_lines(docs, min_chars)
-        .groupBy("doc_id", F.shiftright("pos", 6).alias("word"))
+        .groupBy("doc_id", "text_key", F.shiftright("pos", 6).alias("word"))
         .agg(F.bit_or(F.call_function("shiftleft", one, F.col("pos").bitwiseAND(63))).alias("gone"))
     )
-    return words.groupBy("doc_id").agg(
+    return words.groupBy("doc_id", "text_key").agg(
         F.map_from_entries(F.collect_list(F.struct("word", F.bitwise_not("gone").alias("bits")))).alias("keep"))
 
 
@@ -106,20 +108,21 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with repeated lines removed from ``text``, other columns unchanged.
 
     Every row stays: a document that loses all its lines keeps an empty text,
-    and a null text stays null. Rows that share a ``doc_id`` are one document.
+    and a null text stays null. Rows that share a ``doc_id`` are one document:
+    they keep the lines that they have in common, each by its own text.
     """
-    maps = keep_bitmaps(docs, min_chars).select(F.col("doc_id").alias("_id"), F.col("keep").alias("_keep"))
-    text = F.when(F.col("_keep").isNull(), F.col("text")).otherwise(
-        F.array_join(kept_lines(lines_of(F.col("text")), F.col("_keep")), "\n"))
-    joined = docs.join(maps, docs["doc_id"] == maps["_id"], "left")
-    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    # one struct holds the row, so that its columns can't clash with the key's
+    rows = docs.select("doc_id", text_key().alias("text_key"), F.struct("*").alias("row"))
+    old = F.col("row.text")
+    text = F.when(F.col("keep").isNull(), old).otherwise(F.array_join(kept_lines(lines_of(old), F.col("keep")), "\n"))
+    return rows.join(keep_bitmaps(docs, min_chars), ["doc_id", "text_key"], "left").select(
+        *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def line_dedup_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: lines before, lines dropped, and a digest of the text that stays."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    maps = keep_bitmaps(docs).withColumnRenamed("doc_id", "_id")
-    lines = docs.join(maps, F.col("doc_id") == F.col("_id"), "left").select(
+    lines = docs.withColumn("text_key", text_key()).join(keep_bitmaps(docs), ["doc_id", "text_key"], "left").select(
         "doc_id", "text", "keep", F.size(lines_of(F.col("text"))).cast("long").alias("n_lines"))
     text = F.coalesce("text", F.lit(""))
     kept = F.when(F.col("keep").isNull(), text).otherwise(

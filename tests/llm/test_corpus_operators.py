@@ -65,7 +65,7 @@ def test_lines_beyond_the_first_bitmap_word(spark):
 def test_near_duplicates_share_a_component(docs, nothing):
     found = {(r["doc_id"], r["component_id"]) for r in ngram_join.near_duplicates(docs).collect()}
     assert {(1, 1), (2, 1), (3, 1), (4, 4), (5, 5), (7, 7), (8, 8), (10, 10)} <= found
-    assert ids(ngram_join.drop_near_duplicates(docs)) == [1, 4, 5, 6, 7, 8, 8, 9, 10, None]
+    assert ids(ngram_join.drop_near_duplicates(docs)) == [1, 4, 5, 6, 7, 8, 9, 10, None]  # the repeated row 8 stays once
     assert ngram_join.near_duplicates(nothing).count() == 0
 
 
