@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdlens.llm.components import components
-from crowdlens.llm.durable import checkpointed, text_key
+from crowdlens.llm.durable import broadcast_if_small, checkpointed, text_key
 from crowdlens.llm.shingles import mix, shingle_set
 
 THRESHOLD = 75  # per cent of the union
@@ -192,7 +192,7 @@ def _components(docs: DataFrame) -> DataFrame:
     met = checkpointed(keyed.join(shared.select("key", "leader"), "key").groupBy("doc_id", "leader").count())
     candidates = checkpointed(firsts.join(met.select("doc_id").distinct(), "doc_id", "left_semi"))
     texts = checkpointed(docs.select(text_key().alias("text_key"), "text")
-                         .join(candidates.select("doc_id", "text_key", "n_bytes"), "text_key")
+                         .join(broadcast_if_small(candidates.select("doc_id", "text_key", "n_bytes")), "text_key")
                          .dropDuplicates(["doc_id"]).drop("text_key"))
 
     # first round: every class against the one leader with which it shares most keys
