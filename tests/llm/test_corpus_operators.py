@@ -187,6 +187,24 @@ def test_search_uses_every_term_of_long_queries(spark, monkeypatch):
                                key=lambda x: (-x[1], x[0]))[:5] for q in texts if q % 3 == 0}
 
 
+def test_search_skips_blocks_that_cannot_reach_the_best(monkeypatch):
+    """Texts on eight subjects: a query opens little more than the blocks of its own subject."""
+    rng = random.Random(11)
+    subjects = [WORDS[i:i + 50] for i in range(0, 400, 50)]
+    texts = [" ".join(rng.choices(subjects[i % 8], k=40)) for i in range(1600)]
+    monkeypatch.setattr(topk_search, "BLOCK", 16)
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1600)), "text": texts})
+    shard, = topk_search._shards(topk_search._index(iter([batch])))
+    query, _ = topk_search.term_counts(texts[3])
+    found = []
+    for common in (shard[2], shard[2][:0]):  # all terms bounded by blocks, or none: every posting is then added up
+        search = topk_search.ShardSearch(shard, 40, query, common)
+        found.append(search.answers(np.array([3]), np.array([0, len(query)]), query, np.ones(len(query)), 5, np.zeros(1)))
+        if len(common):
+            assert 0 < search.opened <= search.met / 4
+    assert found[0][1].tolist() == found[1][1].tolist() and all(found[0][1] % 8 == 3)
+
+
 def test_search_finds_the_only_document_with_a_term(spark, docs):
     outside = spark.createDataFrame([(100, "elan vital ÉLAN"), (101, "unheard")], "doc_id long, text string")
     found = topk_search.similar_documents(docs.where("doc_id = 9 OR doc_id < 3"), outside).collect()
