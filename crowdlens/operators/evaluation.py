@@ -8,12 +8,12 @@ partial count).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.functions.metrics import (
     COUNT_KEYS, RATE_KEYS, confusion_aggs, round_half_up, to_long, with_metrics)
-from crowdlens.session import shared_root
+from crowdlens.operators.ranks import running_total
 
 
 def overall_and_version(version: Column) -> Column:
@@ -71,43 +71,42 @@ def fold_macro_metrics(preds: DataFrame, version: str = "SurveyVersion") -> Data
 
 
 def exact_auc(scored: DataFrame, group_cols: list[str], score: str = "score", truth: str = "y",
-              n_buckets: int = 64) -> DataFrame:
+              keep_empty: bool = False) -> DataFrame:
     """Exact ROC AUC per group: P(random positive scores above a random
     negative), ties counting one half; null when a class is missing.
 
     Rows are first collapsed to one per distinct (group, score) with positive
-    and negative counts. Negatives below each score come from a prefix sum;
-    to keep every window small at any scale, distinct scores are cut into
-    ``n_buckets`` ranges per group (approximate quantile bounds), bucket
-    totals are prefix-summed across buckets, and the exact running sum is
-    taken only inside a bucket.
+    and negative counts; the negatives below each score are a running total.
+    Rows without a score count for nothing. Groups in which no row has one are
+    left out, unless ``keep_empty`` is set.
     """
     g = list(group_cols)
-    # one text key per group, so null group values (the overall scope's
-    # version) join like any other value
-    gk = F.to_json(F.struct(*[F.col(c) for c in g])) if g else F.lit("")
-    rows = scored.filter(F.col(score).isNotNull() & F.col(truth).isNotNull()).withColumn("_gk", gk)
-    pts = rows.groupBy("_gk", *g, F.col(score).alias("s")).agg(
-        F.count(F.when(F.col(truth) == 1, 1)).alias("pos"),
-        F.count(F.when(F.col(truth) == 0, 1)).alias("neg"))
-    # the distinct-score table feeds the bounds, the bucket totals and the
-    # final sum: write it once so the scored rows are read only once
-    shared_root(scored.sparkSession)
-    pts = pts.checkpoint()
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = pts.groupBy("_gk").agg(F.percentile_approx("s", probs, 10000).alias("bounds"))
-    pts = pts.join(bounds, "_gk", "inner")
-    pts = pts.withColumn("b", F.size(F.filter("bounds", lambda x: x < F.col("s")))).drop("bounds")
-    btot = pts.groupBy("_gk", "b").agg(F.sum("neg").alias("bneg"))
-    wb = Window.partitionBy("_gk").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    btot = btot.withColumn("neg_before", F.coalesce(F.sum("bneg").over(wb), F.lit(0))).drop("bneg")
-    pts = pts.join(btot, ["_gk", "b"], "inner")
-    wi = Window.partitionBy("_gk", "b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    pts = pts.withColumn("neg_below", F.col("neg_before") + F.coalesce(F.sum("neg").over(wi), F.lit(0)))
-    agg = pts.groupBy("_gk", *g).agg(
+    held = F.col(score).isNotNull()
+    rows = scored.where(F.col(truth).isNotNull() if keep_empty else held & F.col(truth).isNotNull())
+    points = rows.groupBy(*g, F.col(score).alias("s")).agg(
+        F.count_if(held & (F.col(truth) == 1)).alias("pos"), F.count_if(held & (F.col(truth) == 0)).alias("neg"))
+    agg = running_total(points, g, "s", "neg", "neg_below").groupBy(*g).agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("_num"),
         F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
-    auc = F.when((F.col("n_pos") == 0) | (F.col("n_neg") == 0), F.lit(None).cast("double")) \
-        .otherwise(F.col("_num") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double")))
-    return agg.select(*g, auc.alias("auc"), F.col("n_pos").cast("long").alias("n_pos"),
-                      F.col("n_neg").cast("long").alias("n_neg"))
+    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
+                 F.col("_num") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double")))
+    return agg.select(*g, auc.alias("auc"), "n_pos", "n_neg")
+
+
+BEHAVIOUR_SIGNALS = ["ConfidenceLevel", "DecisionTime", "ClickCount", "FirstClick", "LastClick",
+                     "DecisionTimeFract", "TimeDiff_FCnLC", "ExplanationsLen"]
+
+
+def behaviour_signal_auc(labelled: DataFrame) -> DataFrame:
+    """How well each behaviour ranks right responses above wrong ones, overall and per version.
+
+    ``labelled`` has the base features of each response. A vote that maps to no label is wrong.
+    """
+    right = F.coalesce(F.col("vote01") == F.col("gold01"), F.lit(False)).cast("int")
+    signals = F.array(*[F.struct(F.lit(s).alias("signal"), F.col(s).cast("double").alias("value"))
+                        for s in BEHAVIOUR_SIGNALS])
+    rows = (labelled.select(right.alias("y"), signals.alias("signals"),
+                            F.explode(overall_and_version(F.col("SurveyVersion"))).alias("at"))
+            .select("y", "at.*", F.inline("signals")))
+    return exact_auc(rows, ["signal", "scope", "version"], score="value", keep_empty=True).withColumnsRenamed(
+        {"n_pos": "n_correct", "n_neg": "n_wrong"})

@@ -13,12 +13,13 @@ exact median uses the banded distributed method.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crowdlens.functions.quantiles import exact_median
 from crowdlens.operators.folds import train_folds_of
+from crowdlens.operators.ranks import running_total
 
 # Crowd columns that are filled and scaled per fold.
 CROWD_SCALED = ["conf_mean", "conf_std", "time_mean", "time_std", "clicks_mean", "clicks_std"]
@@ -101,10 +102,9 @@ def fold_category_modes(rows: DataFrame, features: list[str], folds: list[int],
 def fold_category_vocabulary(rows: DataFrame, features: list[str], folds: list[int],
                              version: str = "SurveyVersion") -> DataFrame:
     """(fold, feature, value, position): sorted distinct train values."""
-    counts = category_counts(rows, features, folds, version)
-    w = Window.partitionBy("fold", "feature").orderBy("value")
-    return counts.select("fold", "feature", "value",
-                         (F.row_number().over(w) - 1).cast("int").alias("position"))
+    values = category_counts(rows, features, folds, version).select("fold", "feature", "value", F.lit(1).alias("one"))
+    return running_total(values, ["fold", "feature"], "value", "one", "position").select(
+        "fold", "feature", "value", F.col("position").cast("int").alias("position"))
 
 
 def feature_kinds(df: DataFrame, candidates: list[str], max_levels: int = 10) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crowdlens.functions.labels import to01_with_fallback, unmapped_share
 from crowdlens.functions.metrics import COUNT_KEYS, to_long, with_metrics
-from crowdlens.operators import activity, agreement, crowd, evaluation, folds, knn, learners, prepare, raters
+from crowdlens.operators import activity, agreement, crowd, evaluation, folds, knn, learners, prepare, raters, summaries
 from crowdlens.plans import crowd_reports, reports, scenarios
 from crowdlens.session import new_output_dir
 from crowdlens.sources import compile as comp
@@ -131,6 +131,13 @@ def approx_distinct_raters(spark: SparkSession, sf_dir: str) -> DataFrame:
     return activity.approx_distinct_raters(read_table(spark, sf_dir, "judgments"))
 
 
+def rolling_week_activity(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
+    """Raters and their times in every seven days, from the daily summaries kept in ``table``."""
+    table = table or new_output_dir(spark, "daily_summaries")
+    summaries.store_days(_responses(spark, sf_dir), table)
+    return summaries.rolling_activity(spark.read.parquet(table))
+
+
 # ---------------------------------------------------------------- labels
 
 def label_normalise(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -309,6 +316,11 @@ def score_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.exact_auc(exploded, ["score", "scope", "version"], score="value", truth="y")
 
 
+def behaviour_signal_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which behaviour gives a right answer away: the exact AUC of each signal."""
+    return evaluation.behaviour_signal_auc(folds.response_base_features(labelled_responses(_responses(spark, sf_dir))))
+
+
 # ---------------------------------------------------------------- raters
 
 def rater_vote_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -36,6 +36,7 @@ REFERENCE_FILES = {
     "single_human_metrics": "operators/single_human_metrics.sql",
     "fold_macro_metrics": "operators/fold_macro_metrics.sql",
     "score_auc": "operators/score_auc.sql",
+    "behaviour_signal_auc": "operators/behaviour_signal_auc.sql",
     "rater_vote_accuracy": "operators/rater_vote_accuracy.sql",
     "top_raters": "operators/top_raters.sql",
     "rater_calibration": "operators/rater_calibration.sql",
