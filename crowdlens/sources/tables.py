@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdlens.functions.labels import to01
+from crowdlens.sources.delimited import read_delimited
 
 # Columns every response-level job needs; checked before any row is read.
 REQUIRED_RESPONSE_COLUMNS = [
@@ -122,24 +123,34 @@ def detect_separator(header_line: str) -> str:
     return best
 
 
-def read_responses_csv(spark: SparkSession, path: str, sep: str | None = None) -> DataFrame:
+# Types of a compiled response table, whose measures are whole numbers.
+RESPONSE_TYPES = CSV_COLUMN_TYPES | {
+    "ConfidenceLevel": "int", "DecisionTime": "bigint", "OverallSurveyDT": "bigint",
+    "ClickCount": "int", "FirstClick": "bigint", "LastClick": "bigint",
+}
+
+
+def read_responses_csv(spark: SparkSession, path: str, sep: str | None = None,
+                       types: dict[str, str] = CSV_COLUMN_TYPES) -> DataFrame:
     """A delimited response file (or folder of them) with a header line.
 
     Without ``sep`` the delimiter is detected from the header line, which is
-    the only row read on the driver. Known columns get their types from an
-    explicit schema (no inference pass over the data); unparsable values
-    become null.
+    the only row read on the driver. Known columns get their types from
+    ``types`` (no inference pass over the data); unparsable values become
+    null. A file is read by many tasks even if fields hold line breaks.
     """
     first = spark.read.text(path).limit(1).collect()
     if not first:
         raise ValueError(f"{path} holds no header line")
-    header = first[0][0].lstrip("\ufeff")  # a leading byte-order mark
-    sep = sep or detect_separator(header)
-    names = [c.strip().strip('"') for c in header.split(sep)]
-    schema = ", ".join(f"`{n}` {CSV_COLUMN_TYPES.get(n, 'string')}" for n in names)
-    df = (spark.read.schema(schema).option("header", True).option("sep", sep)
-          .option("mode", "PERMISSIVE").option("multiLine", True).csv(path))
-    return nan_to_null(df)
+    header = first[0][0]
+    return nan_to_null(read_delimited(spark, path, header, sep or detect_separator(header), types))
+
+
+def import_response_file(spark: SparkSession, path: str) -> DataFrame:
+    """A delivered response file as a typed table; fails if columns that every experiment needs are missing."""
+    rows = read_responses_csv(spark, path, types=RESPONSE_TYPES)
+    require_columns(rows, ["QuestionNum", "SurveyVersion", "SurveyAnswer", "ActualAnswer"])
+    return rows
 
 
 # ---------------------------------------------------------------- column roles
