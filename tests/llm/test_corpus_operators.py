@@ -199,7 +199,8 @@ def test_search_skips_blocks_that_cannot_reach_the_best(monkeypatch):
     found = []
     for common in (shard[2], shard[2][:0]):  # all terms bounded by blocks, or none: every posting is then added up
         search = topk_search.ShardSearch(shard, 40, query, common)
-        found.append(search.answers(np.array([3]), np.array([0, len(query)]), query, np.ones(len(query)), 5, np.zeros(1)))
+        queries = topk_search.Queries(np.array([3]), np.array([0, len(query)]), query, np.ones(len(query)))
+        found.append(search.answers(queries, np.array([0]), 5, np.zeros(1)))
         if len(common):
             assert 0 < search.opened <= search.met / 4
     assert found[0][1].tolist() == found[1][1].tolist() and all(found[0][1] % 8 == 3)
