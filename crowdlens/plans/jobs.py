@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from crowdlens.functions.labels import to01_with_fallback, unmapped_share
 from crowdlens.functions.metrics import COUNT_KEYS, to_long, with_metrics
-from crowdlens.operators import activity, agreement, crowd, evaluation, folds, knn, learners, prepare, raters, summaries
+from crowdlens.operators import (
+    activity, agreement, crowd, crowd_size, evaluation, folds, knn, learners, practice, prepare, raters, summaries)
 from crowdlens.plans import crowd_reports, reports, scenarios
 from crowdlens.session import new_output_dir
 from crowdlens.sources import compile as comp
@@ -383,6 +384,15 @@ def explanation_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
     return activity.explanation_effect(_responses(spark, sf_dir))
 
 
+def crowd_size_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How accurate the majority of k people is to be expected, for every k."""
+    return crowd_size.crowd_size_curve(_majority(spark, sf_dir))
+
+
+def practice_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether raters improve or tire the more they answer."""
+    return practice.practice_effect(_responses(spark, sf_dir))
+
 
 # ---------------------------------------------------------------- reports
 

@@ -59,6 +59,8 @@ REFERENCE_FILES = {
     "orphan_clicks": "operators/orphan_clicks.sql",
     "explode_survey_export": "operators/explode_survey_export.sql",
     "export_reconciliation": "operators/export_reconciliation.sql",
+    "crowd_size_curve": "operators/crowd_size_curve.sql",
+    "practice_effect": "operators/practice_effect.sql",
     "explanation_effect": "operators/explanation_effect.sql",
     "domain_crowd_accuracy": "operators/domain_crowd_accuracy.sql",
     "knn_vote": "operators/knn_vote.sql",
