@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crowdlens.session import shared_root
 
 BROADCAST_ROWS = 200_000  # of narrow rows: some 10 to 20 MB in each executor
+ROWS_A_TASK = 1 << 16  # of narrow rows; fewer are not worth a task, with files of its own in every shuffle
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -34,3 +35,8 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     Beyond that size Spark shuffles both sides of the join.
     """
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def tasks_for(rows: int) -> int:
+    """How many tasks ``rows`` narrow rows deserve, for ``coalesce``."""
+    return -(-rows // ROWS_A_TASK) or 1

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdlens.llm.components import components
-from crowdlens.llm.durable import broadcast_if_small, checkpointed, text_key
+from crowdlens.llm.durable import broadcast_if_small, checkpointed, tasks_for, text_key
 from crowdlens.llm.shingles import mix, shingle_set
 
 THRESHOLD = 75  # per cent of the union
@@ -144,16 +144,18 @@ def _open_group(rows: pa.Table) -> pa.Table:
 def _confirm(routes: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (a, b) between queries and members of the groups they are routed to.
 
-    ``routes`` has (query, group), ``members`` (group, doc_id), both without
+    ``routes``, a written table, has (query, group), ``members`` (group, doc_id), both without
     repeats; ``texts`` has (doc_id, text, n_bytes). The queries of a busy group
     are dealt over several tasks, each with its own copy of the group.
     """
     sizes = texts.select("doc_id", "n_bytes")
-    parts = (routes.join(sizes, routes["query"] == sizes["doc_id"]).groupBy("group")
+    tasks = tasks_for(routes.count())
+    routes = routes.coalesce(tasks)
+    parts = (routes.join(sizes, routes["query"] == sizes["doc_id"]).coalesce(tasks).groupBy("group")
              .agg(F.ceil(F.sum("n_bytes") / GROUP_BYTES).cast("int").alias("parts")))
     queries = routes.join(parts, "group").select(
         "group", F.pmod(F.hash("query"), F.col("parts")).alias("part"),
-        F.col("query").alias("doc_id"), F.lit(False).alias("member"))
+        F.col("query").alias("doc_id"), F.lit(False).alias("member")).coalesce(tasks)
     held = members.join(parts, "group").select(
         "group", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "doc_id",
         F.lit(True).alias("member"))
@@ -164,7 +166,9 @@ def _confirm(routes: DataFrame, members: DataFrame, texts: DataFrame) -> DataFra
 def _link(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """Confirmed links (a, b) among ``pairs`` (query, group), where a group is one document."""
     sides = [sketches.select(F.col("doc_id").alias(c), F.col("sketch").alias(f"{c}_sketch")) for c in ("query", "group")]
-    near = checkpointed(pairs.join(sides[0], "query").join(sides[1], "group")
+    pairs = checkpointed(pairs)
+    tasks = tasks_for(pairs.count())
+    near = checkpointed(pairs.coalesce(tasks).join(sides[0], "query").coalesce(tasks).join(sides[1], "group")
                         .where(_alike("query_sketch", "group_sketch")).select("query", "group"))
     leaders = near.select("group").distinct().select("group", F.col("group").alias("doc_id"))
     return checkpointed(_confirm(near, leaders, texts))
