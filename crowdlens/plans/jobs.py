@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crowdlens.functions.labels import to01_with_fallback, unmapped_share
 from crowdlens.functions.metrics import COUNT_KEYS, to_long, with_metrics
 from crowdlens.operators import (
-    activity, agreement, crowd, crowd_size, evaluation, folds, knn, learners, practice, prepare, raters, summaries)
+    activity, agreement, crowd, crowd_size, difficulty, evaluation, folds, knn, learners, practice, prepare, raters, summaries)
 from crowdlens.plans import crowd_reports, reports, scenarios
 from crowdlens.session import new_output_dir
 from crowdlens.sources import compile as comp
@@ -389,6 +389,13 @@ def crowd_size_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     return crowd_size.crowd_size_curve(_majority(spark, sf_dir))
 
 
+def question_difficulty(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
+    """Chance of an average rater to judge each question rightly; the raters' abilities are written to ``table``."""
+    questions, abilities = difficulty.question_difficulty(_responses(spark, sf_dir))
+    comp.write_table(abilities, table or new_output_dir(spark, "rater_abilities"))
+    return questions
+
+
 def practice_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether raters improve or tire the more they answer."""
     return practice.practice_effect(_responses(spark, sf_dir))
