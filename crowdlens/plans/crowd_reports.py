@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from crowdlens.operators import crowd, raters
 from crowdlens.plans import reports
+from crowdlens.session import shared_root
 from crowdlens.sources.lasting import replace_parts
-from crowdlens.sources.tables import QUESTION_KEY
+from crowdlens.sources.tables import QUESTION_KEY, SCORE_COLUMNS
 
 FIXED_MODELS = ["majority", "starnie"]
 FIXED_FEATURES = {("all", "majority"): ["n_yes", "n_no"], ("all", "starnie"): ["Starnie"]}
@@ -45,7 +46,14 @@ def question_versions(preds: DataFrame) -> list[int]:
 
 
 def fixed_run(responses: DataFrame) -> tuple[DataFrame, reports.RunSpec]:
-    preds = with_cohort_flag(fixed_predictions(responses), responses)
+    """Flagged predictions of both predictors, and what was run.
+
+    The response log is read once: votes, gold, scores and cohort share a written copy of
+    the few columns that they need, and every report reads the written predictions.
+    """
+    shared_root(responses.sparkSession)
+    votes = responses.select(*QUESTION_KEY, "ByWho", "SurveyAnswer", "ActualAnswer", *SCORE_COLUMNS).checkpoint()
+    preds = with_cohort_flag(fixed_predictions(votes), votes).checkpoint()
     spec = reports.RunSpec(models=FIXED_MODELS, setups=["all"], versions=question_versions(preds),
                            features=FIXED_FEATURES)
     return preds, spec

@@ -13,6 +13,11 @@ def test_reports_carry_a_survey_version_without_responses(spark, sf_tiny, tmp_pa
     assert "top10_ver4" in scopes and "3" in scopes and "4" not in scopes
 
 
+def test_reports_read_written_predictions_and_not_the_log(spark, sf_tiny):
+    for report in (jobs.best_report, jobs.best_report_long, jobs.ablation_table):
+        assert report(spark, sf_tiny).inputFiles() == []
+
+
 def test_averaged_folds_can_pick_another_winner(spark):
     def votes(model, version, right, wrong):
         return [(model, "all", version, 1, 1, 0.9)] * right + [(model, "all", version, 0, 1, 0.1)] * wrong
