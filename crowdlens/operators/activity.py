@@ -40,10 +40,15 @@ def approx_distinct_raters(judgments: DataFrame, rsd: float = 0.01) -> DataFrame
     """Per version and UTC submission day: approximate distinct raters
     (HyperLogLog++, relative standard deviation ``rsd``) and the exact
     number of distinct responses."""
-    rows = judgments.filter(F.col("SurveyVersion").isNotNull() & F.col("ByWho").isNotNull())
-    return rows.groupBy("SurveyVersion", utc_day(F.col("submitted_at")).alias("day")).agg(
-        F.approx_count_distinct("ByWho", rsd).alias("n_raters"),
-        F.count_distinct("response_id").alias("n_responses"))
+    rows = judgments.filter(F.col("SurveyVersion").isNotNull() & F.col("ByWho").isNotNull()).select(
+        "SurveyVersion", utc_day(F.col("submitted_at")).alias("day"), "ByWho", "response_id")
+    scope = ["SurveyVersion", "day"]
+    # counted apart: one aggregation of both would keep a sketch for every response
+    raters = rows.groupBy(*scope).agg(F.approx_count_distinct("ByWho", rsd).alias("n_raters"))
+    responses = rows.dropDuplicates([*scope, "response_id"]).groupBy(*scope).agg(
+        F.count("response_id").alias("n_responses"))
+    return raters.unionByName(responses, allowMissingColumns=True).groupBy(*scope).agg(
+        F.sum("n_raters").alias("n_raters"), F.sum("n_responses").alias("n_responses"))
 
 
 def click_trace_summary(responses: DataFrame, clicks: DataFrame) -> DataFrame:
