@@ -15,6 +15,17 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def test_copies_for_the_folds_are_not_shuffled(spark, sf_tiny):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        features = folds.fold_features(load_responses(spark, sf_tiny), latest_profiles(read_table(spark, sf_tiny, "raters")))
+        above_the_copies = plan_of(features).split("Generate explode")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange" not in above_the_copies
+
+
 def test_no_sketch_of_raters_per_response(spark, sf_tiny):
     plan = plan_of(activity.approx_distinct_raters(read_table(spark, sf_tiny, "judgments")))
     keys = [re.search(r"keys=\[(.*?)\], functions", line)[1] for line in plan.splitlines() if "approx_count_distinct" in line]
