@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-import math
+import sys
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.functions.labels import to01
+from crowdlens.operators.ballots import Votes, ballots, judged, sums
 from crowdlens.session import shared_root
 from crowdlens.sources.compile import final_answers
 from crowdlens.sources.tables import QUESTION_KEY, keyed, with_labels
 
+# functions sent to Python workers carry this module's code, so these need no installed package
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def rater_agreement(responses: DataFrame) -> DataFrame:
     """Krippendorff's alpha of the raters' final votes, overall and per version.
@@ -37,6 +44,26 @@ def rater_agreement(responses: DataFrame) -> DataFrame:
                          (1 - (n - 1) * F.col("mixed") / chance).alias("alpha"))
 
 
+def _yes_chance(votes: Votes, known: tuple) -> np.ndarray:
+    """Each question's chance of yes: its share of yes votes as long as nothing is known of the raters."""
+    if not known:
+        return votes.per_question(votes.yes) / votes.per_question(votes.yes + votes.no)
+    yes_rate, no_rate, share = known
+    yes_weight, no_weight = np.log(yes_rate) - np.log(1 - no_rate), np.log(1 - yes_rate) - np.log(no_rate)
+    with np.errstate(divide="ignore", over="ignore"):
+        prior = np.log(share) - np.log(1 - share)
+        weight = votes.yes * yes_weight[votes.rater] + votes.no * no_weight[votes.rater]
+        return 1 / (1 + np.exp(-(votes.per_question(weight) + prior)))
+
+
+def _expected(votes: Votes, known: tuple) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Per vote, expected hits and cases on yes and on no questions; per question, its chance and 1."""
+    chance = _yes_chance(votes, known)
+    p, n = chance[votes.question], votes.yes + votes.no
+    nothing = np.zeros(len(chance))
+    return [p * votes.yes, p * n, (1 - p) * votes.no, (1 - p) * n], [chance, np.ones(len(chance)), nothing, nothing]
+
+
 def crowd_truth(responses: DataFrame, steps: int = 50) -> tuple[DataFrame, DataFrame]:
     """Each question's chance of "yes" and each rater's reliability, from votes alone.
 
@@ -49,28 +76,19 @@ def crowd_truth(responses: DataFrame, steps: int = 50) -> tuple[DataFrame, DataF
     Returns (SurveyVersion, QuestionNum, n_votes, p_yes, label) and (ByWho,
     n_votes, yes_rate, no_rate).
     """
-    shared_root(responses.sparkSession)  # the chances are written there at each step
+    spark = responses.sparkSession
+    shared_root(spark)  # the votes are written there
     cast = keyed(with_labels(responses)).where(F.col("ByWho").isNotNull() & F.col("vote01").isNotNull())
-    votes = cast.groupBy(*QUESTION_KEY, "ByWho").agg(
-        F.sum("vote01").alias("yes"), F.sum(1 - F.col("vote01")).alias("no")).checkpoint()
-    n = F.col("yes") + F.col("no")
-    questions = votes.groupBy(*QUESTION_KEY).agg(
-        F.sum(n).alias("n_votes"), (F.sum("yes") / F.sum(n)).alias("p_yes")).checkpoint()
-    raters = None
-    for _ in range(steps):
-        share = questions.agg(F.avg("p_yes")).first()[0]
-        if share is None:
-            break
-        prior = math.log(share / (1 - share)) if 0 < share < 1 else math.copysign(math.inf, share - 0.5)
-        p = F.col("p_yes")
-        raters = votes.join(questions.select(*QUESTION_KEY, "p_yes"), QUESTION_KEY).groupBy("ByWho").agg(
-            F.sum(n).alias("n_votes"),
-            ((1 + F.sum(p * F.col("yes"))) / (2 + F.sum(p * n))).alias("yes_rate"),
-            ((1 + F.sum((1 - p) * F.col("no"))) / (2 + F.sum((1 - p) * n))).alias("no_rate"))
-        a, b = F.col("yes_rate"), F.col("no_rate")
-        weight = F.col("yes") * (F.ln(a) - F.ln(1 - b)) + F.col("no") * (F.ln(1 - a) - F.ln(b))
-        questions = votes.join(raters.drop("n_votes"), "ByWho").groupBy(*QUESTION_KEY).agg(
-            F.sum(n).alias("n_votes"), (1 / (1 + F.exp(-(F.sum(weight) + F.lit(prior))))).alias("p_yes")).checkpoint()
-    if raters is None:
-        raters = votes.select("ByWho", n.alias("n_votes"), F.lit(0.5).alias("yes_rate"), F.lit(0.5).alias("no_rate"))
-    return questions.select(*QUESTION_KEY, "n_votes", "p_yes", (F.col("p_yes") > 0.5).cast("int").alias("label")), raters
+    stored, raters, n_votes = ballots(cast.withColumn("yes", F.col("vote01") == 1))
+    yes_rate = no_rate = np.full(len(raters), 0.5)
+    known = ()
+    for _ in range(steps if len(raters) else 0):
+        (yes_hits, yes_cases, no_hits, no_cases), totals = sums(stored, raters, _expected, known, 4)
+        yes_rate, no_rate = (1 + yes_hits) / (2 + yes_cases), (1 + no_hits) / (2 + no_cases)
+        known = yes_rate, no_rate, min(1.0, totals[0] / totals[1])
+    questions = judged(stored, raters, _yes_chance, known, "p_yes")
+    reliability = spark.createDataFrame(pa.table({
+        "ByWho": pa.array(raters, pa.int64()), "n_votes": pa.array(n_votes, pa.int64()),
+        "yes_rate": yes_rate, "no_rate": no_rate}))
+    return questions.select(*QUESTION_KEY, F.col("n").alias("n_votes"), "p_yes",
+                            (F.col("p_yes") > 0.5).cast("int").alias("label")), reliability

@@ -30,3 +30,13 @@ def test_no_sketch_of_raters_per_response(spark, sf_tiny):
     plan = plan_of(activity.approx_distinct_raters(read_table(spark, sf_tiny, "judgments")))
     keys = [re.search(r"keys=\[(.*?)\], functions", line)[1] for line in plan.splitlines() if "approx_count_distinct" in line]
     assert keys and not any("response_id" in k for k in keys)
+
+
+@pytest.mark.parametrize("estimate", [lambda r: agreement.crowd_truth(r, steps=6)])
+def test_estimates_store_the_votes_once(spark, sf_tiny, estimate):
+    def stored():
+        return len([d for d in os.listdir(urlparse(spark.sparkContext.getCheckpointDir()).path) if d.startswith("rdd-")])
+
+    before = stored()
+    estimate(load_responses(spark, sf_tiny))
+    assert stored() - before <= 2  # the votes and the result, whatever the number of steps
