@@ -2,38 +2,61 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowdlens.operators.ballots import Votes, ballots, judged, sums
 from crowdlens.session import shared_root
 from crowdlens.sources.tables import QUESTION_KEY, keyed, labelled_responses
 
-LONGEST_STEP = 2.0  # of one ability or difficulty at once; keeps early steps from overshooting
+# functions sent to Python workers carry this module's code, so these need no installed package
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LONGEST_STEP = 2.0  # of one ability at once; keeps early steps from overshooting
+INNER_STEPS = 40    # to solve for one step of all abilities
 
-def _common_shifts(cells: list, abilities: list, difficulties: list, level: float) -> tuple[float, dict, dict]:
-    """The best change of the level, of all abilities of a home version and of all difficulties of a version.
 
-    One Newton step in these few directions. Moving a version's raters and questions
-    together changes no chance, so steps of single values would settle it very slowly.
-    """
-    homes = {r["home"]: 1 + i for i, r in enumerate(abilities)}
-    versions = {r["SurveyVersion"]: 1 + len(homes) + i for i, r in enumerate(difficulties)}
-    slope = np.array([level, *(r["total"] for r in abilities), *(r["total"] for r in difficulties)])
-    curve = np.diag([1.0, *(r["n"] for r in abilities), *(r["n"] for r in difficulties)])
-    for r in cells:
-        direction = np.zeros(len(slope))
-        direction[[0, homes[r["home"]], versions[r["SurveyVersion"]]]] = 1, 1, -1
-        slope -= r["gap"] * direction
-        curve += r["spread"] * np.outer(direction, direction)
-    step = np.clip(-np.linalg.solve(curve, slope), -LONGEST_STEP, LONGEST_STEP)
-    return float(step[0]), {h: float(step[i]) for h, i in homes.items()}, {v: float(step[i]) for v, i in versions.items()}
+def _chance(votes: Votes, ability: np.ndarray, difficulty: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(difficulty[votes.question] - ability[votes.rater]))
+
+
+def _difficulties(votes: Votes, ability: np.ndarray) -> np.ndarray:
+    """The best difficulty of each question for given abilities, level included."""
+    n = votes.yes + votes.no
+    value = np.zeros(votes.questions)
+    high = votes.per_question(n)  # no difficulty can be larger than the number of votes
+    low = -high
+    for _ in range(100):
+        p = _chance(votes, ability, value)
+        slope = value + votes.per_question(votes.yes - n * p)
+        low, high = np.where(slope < 0, value, low), np.where(slope > 0, value, high)
+        new = value - slope / (1 + votes.per_question(n * p * (1 - p)))
+        new = np.where((new >= low) & (new <= high), new, (low + high) / 2)
+        moved, value = np.abs(new - value).max(initial=0), new
+        if moved < 1e-9:
+            break
+    return value
+
 
+def _slopes(votes: Votes, known: tuple) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Per vote, right answers beyond the expected ones, their variance, and how a change of the abilities acts."""
+    ability, change = known
+    n, p = votes.yes + votes.no, _chance(votes, ability, _difficulties(votes, ability))
+    spread = n * p * (1 - p)
+    # the questions' difficulties follow the abilities
+    follow = votes.per_question(spread * change[votes.rater]) / (1 + votes.per_question(spread))
+    by_vote = [votes.yes - n * p, spread, spread * (change[votes.rater] - follow[votes.question])]
+    return by_vote, [votes.per_question(v) for v in by_vote]
 
-def _shift(shifts: dict, by: str) -> Column:
-    """The shift of a row's version; there are as many as survey versions."""
-    return F.create_map(*[F.lit(x) for pair in shifts.items() for x in pair])[F.col(by)]
+
+def _p_correct(votes: Votes, known: tuple) -> np.ndarray:
+    ability, level = known
+    return 1 / (1 + np.exp(_difficulties(votes, ability) - level))
 
 
 def question_difficulty(responses: DataFrame, tolerance: float = 1e-4, max_steps: int = 100) -> tuple[DataFrame, DataFrame]:
@@ -41,56 +64,46 @@ def question_difficulty(responses: DataFrame, tolerance: float = 1e-4, max_steps
 
     Rasch model: the log-odds of a right answer are the rater's ability plus a common
     level minus the question's difficulty, all with a standard normal prior. The values
-    are those of the highest posterior. They are found by turns: questions given the
-    raters, raters given the questions, and shifts common to whole versions, until no
-    value moves by more than ``tolerance``. A vote that maps to no label is wrong;
-    responses without a rater or a mapped gold are left out.
+    are those of the highest posterior. Given the raters, each question has its best
+    difficulty by itself; the abilities and the level are found by Newton steps, each
+    solved by conjugate gradients, until none moves by more than ``tolerance``. A vote
+    that maps to no label is wrong; responses without a rater or a mapped gold are left out.
 
     Returns (SurveyVersion, QuestionNum, n_responses, n_correct, p_correct) and
     (ByWho, n_responses, ability).
     """
-    shared_root(responses.sparkSession)  # the values are written there at each step
+    spark = responses.sparkSession
+    shared_root(spark)  # the votes are written there
     right = F.coalesce(F.col("vote01") == F.col("gold01"), F.lit(False))
-    votes = keyed(labelled_responses(responses)).where(F.col("ByWho").isNotNull()).groupBy(*QUESTION_KEY, "ByWho").agg(
-        F.count("*").alias("n"), F.count_if(right).alias("correct")).checkpoint()
-    raters = votes.groupBy("ByWho").agg(F.min("SurveyVersion").alias("home"), F.sum("n").alias("n_responses")).select(
-        "*", F.lit(0.0).alias("ability"), F.lit(0.0).alias("step")).checkpoint()
-    questions = votes.groupBy(*QUESTION_KEY).agg(
-        F.sum("n").alias("n_responses"), F.sum("correct").alias("n_correct")).select(
-        "*", F.lit(0.0).alias("difficulty"), F.lit(0.0).alias("step")).checkpoint()
-    level = 0.0
-
-    def fitted() -> DataFrame:
-        """Votes with ``gap``, right answers beyond the expected ones, and their variance ``spread``."""
-        p = 1 / (1 + F.exp(F.col("difficulty") - F.col("ability") - F.lit(level)))
-        return (votes.join(questions.select(*QUESTION_KEY, "difficulty"), QUESTION_KEY)
-                .join(raters.select("ByWho", "home", "ability"), "ByWho")
-                .select(*QUESTION_KEY, "ByWho", "home", (F.col("correct") - F.col("n") * p).alias("gap"),
-                        (F.col("n") * p * (1 - p)).alias("spread")))
-
-    def moved(table: DataFrame, keys: list[str], value: str, sign: int) -> DataFrame:
-        """``table`` after one Newton step of each ``value`` by itself."""
-        sums = fitted().groupBy(*keys).agg(F.sum("gap").alias("gap"), F.sum("spread").alias("spread"))
-        step = (sign * F.col("gap") - F.col(value)) / (F.col("spread") + 1)
-        step = F.greatest(F.least(step, F.lit(LONGEST_STEP)), F.lit(-LONGEST_STEP))
-        return table.drop("step").join(sums, keys).withColumn("step", step).withColumn(
-            value, F.col(value) + F.col("step")).drop("gap", "spread").checkpoint()
-
-    for _ in range(max_steps):
-        questions = moved(questions, QUESTION_KEY, "difficulty", -1)
-        raters = moved(raters, ["ByWho"], "ability", 1)
-        totals = [table.groupBy(by).agg(F.count("*").alias("n"), F.sum(value).alias("total"), F.max(F.abs("step")).alias("step"))
-                  .collect() for table, by, value in ((raters, "home", "ability"), (questions, "SurveyVersion", "difficulty"))]
-        if not totals[0]:
-            break
-        cells = fitted().groupBy("SurveyVersion", "home").agg(F.sum("gap").alias("gap"), F.sum("spread").alias("spread")).collect()
-        change, by_home, by_version = _common_shifts(cells, *totals, level)
-        level += change
-        raters = raters.withColumn("ability", F.col("ability") + _shift(by_home, "home"))
-        questions = questions.withColumn("difficulty", F.col("difficulty") + _shift(by_version, "SurveyVersion"))
-        steps = [r["step"] for part in totals for r in part]
-        if max(map(abs, [change, *by_home.values(), *by_version.values(), *steps])) <= tolerance:
+    stored, raters, n_responses = ballots(
+        keyed(labelled_responses(responses)).where(F.col("ByWho").isNotNull()).withColumn("yes", right))
+    values = np.zeros(len(raters) + 1)  # the abilities and, last, the level
+
+    def measured(change: np.ndarray) -> np.ndarray:
+        """The three sums of :func:`_slopes` for every ability and the level."""
+        return np.column_stack(sums(stored, raters, _slopes, (values[:-1] + values[-1], change[:-1] + change[-1]), 3))
+
+    for _ in range(max_steps if len(raters) else 0):
+        gap, spread, _ = measured(np.zeros_like(values))
+        left, step = gap - values, np.zeros_like(values)
+        scaled = left / (1 + spread)
+        direction, size = scaled, left @ scaled
+        enough = size * 1e-6
+        for _ in range(INNER_STEPS):
+            if size <= enough:
+                break
+            bent = measured(direction)[2] + direction
+            share = size / (direction @ bent)
+            step, left = step + share * direction, left - share * bent
+            scaled = left / (1 + spread)
+            size, before = left @ scaled, size
+            direction = scaled + size / before * direction
+        longest = np.abs(step).max()
+        values = values + step * min(1.0, LONGEST_STEP / max(longest, LONGEST_STEP))
+        if longest <= tolerance:
             break
-    chance = 1 / (1 + F.exp(F.col("difficulty") - F.lit(level)))
-    return (questions.select(*QUESTION_KEY, "n_responses", "n_correct", chance.alias("p_correct")),
-            raters.select("ByWho", "n_responses", "ability"))
+    questions = judged(stored, raters, _p_correct, (values[:-1] + values[-1], values[-1]), "p_correct")
+    abilities = spark.createDataFrame(pa.table({
+        "ByWho": pa.array(raters, pa.int64()), "n_responses": pa.array(n_responses, pa.int64()), "ability": values[:-1]}))
+    return questions.select(*QUESTION_KEY, F.col("n").alias("n_responses"), F.col("n_yes").alias("n_correct"),
+                            "p_correct"), abilities

@@ -32,7 +32,7 @@ def test_no_sketch_of_raters_per_response(spark, sf_tiny):
     assert keys and not any("response_id" in k for k in keys)
 
 
-@pytest.mark.parametrize("estimate", [lambda r: agreement.crowd_truth(r, steps=6)])
+@pytest.mark.parametrize("estimate", [lambda r: agreement.crowd_truth(r, steps=6), difficulty.question_difficulty])
 def test_estimates_store_the_votes_once(spark, sf_tiny, estimate):
     def stored():
         return len([d for d in os.listdir(urlparse(spark.sparkContext.getCheckpointDir()).path) if d.startswith("rdd-")])
