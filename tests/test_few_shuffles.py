@@ -40,3 +40,16 @@ def test_estimates_store_the_votes_once(spark, sf_tiny, estimate):
     before = stored()
     estimate(load_responses(spark, sf_tiny))
     assert stored() - before <= 2  # the votes and the result, whatever the number of steps
+
+
+def test_a_forest_grown_in_parts_has_all_its_trees(spark):
+    assert learners.forest_parts(400, 3_000, 8_000_000) == [400]
+    assert learners.forest_parts(400, 0, 8_000_000) == [400]
+    assert sum(learners.forest_parts(400, 300_000, 8_000_000)) == 400
+    assert learners.forest_parts(3, 10 ** 9, 8_000_000) == [1, 1, 1]
+    rows = spark.range(200).select((F.col("id") / 100 + 1).cast("int").alias("SurveyVersion"), F.col("id").alias("QuestionNum"),
+                                   (F.col("id") % 10).cast("double").alias("f"), (F.col("id") % 10 > 5).cast("int").alias("y"))
+    params = learners.LearnerParams(rf_trees=7, rf_rows_at_once=300)
+    found = learners.lovo_predict(rows, ["SurveyVersion", "QuestionNum"], [1, 2], ["f"], [], "rf", params).collect()
+    assert len(found) == 200
+    assert all(0 <= r["proba"] <= 1 and r["label"] == (r["QuestionNum"] % 10 > 5) for r in found)
