@@ -111,3 +111,22 @@ def test_weekly_rater_stats_end_with_those_of_the_whole_table(spark, sf_tiny, tm
     week, rows = loads[len(loads) // 2]
     folds.add_rater_week(week, labelled_responses(distinct_responses(rows)), path)
     assert rows_of(folds.weekly_rater_stats(spark.read.parquet(path))) == before
+
+
+def test_merged_rows_are_shuffled_once(spark, tmp_path, monkeypatch):
+    """They are written where their keys met, each part by few tasks."""
+    plans, overwrite = [], lasting._overwrite
+
+    def watched(rows, path, columns):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        overwrite(rows, path, columns)
+
+    monkeypatch.setattr(lasting, "_overwrite", watched)
+    table = str(tmp_path / "table")
+    for load in ("a", "b"):
+        rows = spark.range(500).select(F.col("id").alias("k"), F.lit(load).alias("v"))
+        lasting.merge_into(table, rows, ["k"], [F.desc("v")], ["k"], load)
+    assert len(plans) == 2 and not any("Exchange" in p for p in plans)
+    assert spark.read.parquet(table).groupBy("v").count().collect() == [("b", 500)]
+    files = spark.read.parquet(table).groupBy("part").agg(F.count_distinct("_metadata.file_path").alias("n")).collect()
+    assert len(files) == lasting.PARTS and max(f["n"] for f in files) <= lasting.SLICES
