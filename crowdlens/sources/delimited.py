@@ -3,11 +3,15 @@
 Spark cuts a text file into blocks at line ends, and a line alone does not tell whether it
 starts a record or goes on inside quoted text. The number of quotes before it does: an odd
 number means inside. Each block counts its quotes, a prefix sum over the blocks gives every
-block its start, and the lines of a block are then judged on their own.
+block its start, and the task that reads a block judges its lines in their order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +19,25 @@ from crowdlens.operators.ranks import running_total
 from crowdlens.session import shared_root
 
 
+def _with_earlier_quotes(lines: DataFrame) -> DataFrame:
+    """Adds ``earlier``: the quotes on the lines before in the same block. A block is read by one task, in order."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, held = None, 0
+        for batch in batches:
+            if not len(batch):
+                continue
+            places, quotes = (batch[c].to_numpy() for c in ("block_hash", "quotes"))
+            new = np.append(places[0] != last, places[1:] != places[:-1])
+            ends = np.cumsum(quotes, dtype=np.int64)
+            before = np.append(-held, (ends - quotes)[new])[np.cumsum(new)]
+            yield batch.append_column("earlier", pa.array(ends - quotes - before))
+            last, held = places[-1], int(ends[-1] - before[-1])
+
+    lines = lines.withColumn("block_hash", F.xxhash64("file", "block"))
+    fields = ", ".join(f"{name} {kind}" for name, kind in lines.dtypes)
+    return lines.mapInArrow(count, f"{fields}, earlier long").drop("block_hash")
+
+
 def file_records(spark: SparkSession, path: str) -> DataFrame:
     """One row per record (column ``record``) of a text file, or a folder of them, in no order.
 
@@ -29,9 +52,9 @@ def file_records(spark: SparkSession, path: str) -> DataFrame:
     earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = lines.groupBy("file", "block").agg(F.sum("quotes").alias("held")).select(
         "file", "block", F.coalesce(F.sum("held").over(earlier_blocks), F.lit(0)).alias("before"))
-    earlier_lines = Window.partitionBy("file", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.col("before") + F.coalesce(F.sum("quotes").over(earlier_lines), F.lit(0))
-    judged = lines.join(blocks, ["file", "block"]).withColumn("inside", before % 2 == 1).select(
+    # one row per block of a file, so few
+    judged = _with_earlier_quotes(lines).join(F.broadcast(blocks), ["file", "block"]).withColumn(
+        "inside", (F.col("before") + F.col("earlier")) % 2 == 1).select(
         "file", F.struct("block", "line").alias("place"), "value", "inside",
         (F.col("inside") | (F.col("quotes") % 2 == 1)).alias("broken")).checkpoint()
 
