@@ -205,6 +205,21 @@ def test_search_skips_blocks_that_cannot_reach_the_best(monkeypatch):
     assert found[0][1].tolist() == found[1][1].tolist() and all(found[0][1] % 8 == 3)
 
 
+def test_search_returns_few_rows_from_later_shards(spark, monkeypatch):
+    """64 shards of made-up texts: without the scores of the first ones, each would return five rows a query."""
+    rng = random.Random(5)
+    texts = [(i, " ".join(rng.choices(WORDS, k=40))) for i in range(1280)]
+    table = spark.createDataFrame(texts, "doc_id long, text string").repartition(64, "doc_id")
+    queries = table.where("doc_id % 20 = 0")
+    returned = []
+    ranked = topk_search._ranked
+    monkeypatch.setattr(topk_search, "_ranked", lambda hits, k: returned.append(hits.count()) or ranked(hits, k))
+    found = sorted(map(tuple, topk_search.similar_documents(table, queries, k=5).collect()))
+    assert len(found) == 64 * 5 and len(returned) > 1 and sum(returned) < 64 * 5 * 64 / 3
+    monkeypatch.setattr(topk_search, "FIRST_SHARDS", 64)  # one pass over all shards
+    assert found == sorted(map(tuple, topk_search.similar_documents(table, queries, k=5).collect()))
+
+
 def test_search_finds_the_only_document_with_a_term(spark, docs):
     outside = spark.createDataFrame([(100, "elan vital ÉLAN"), (101, "unheard")], "doc_id long, text string")
     found = topk_search.similar_documents(docs.where("doc_id = 9 OR doc_id < 3"), outside).collect()
